@@ -18,7 +18,10 @@ from tessera.operators.periods import (
     period_totals,
 )
 from tessera.operators.ranking import top_k
-from tessera.sources.tables import load
+from tessera.session import fresh_folder
+from tessera.sources.catalog import ensure_database, register_external
+from tessera.sources.delimited import CR_RECORDS, write_delimited
+from tessera.sources.tables import AIRLINE_SAFETY, load
 
 KEY = "aerolinea"
 # Measures and their period columns: (1985-1999, 2000-2014).
@@ -121,6 +124,23 @@ def top_exposure(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return top_k(df, order, k)
 
 
+def csv_register(
+    spark: SparkSession, data_dir: str, folder: str | None = None,
+    database: str = "aviation", table: str = "airline_safety",
+) -> DataFrame:
+    """Land the carrier file as headerless, unquoted comma-separated records separated by
+    a bare carriage return, declare it as an external table in `database` (created if
+    absent and made current) by position, and read it back through the catalog.
+
+    NULL fields are written empty and come back NULL; names keep '*', ' / ', '-' and
+    accents. Dropping the table leaves the files in place.
+    """
+    folder = folder or fresh_folder(spark, "airline-file")
+    write_delimited(load(spark, data_dir, "airline_safety"), folder, CR_RECORDS)
+    ensure_database(spark, database, location=folder + ".db")
+    return register_external(spark, database, table, AIRLINE_SAFETY, folder, CR_RECORDS)
+
+
 # DuckDB statements over the same tables, used as independent checks of the jobs above.
 # Integer arithmetic makes the rounding exact: round half up of x/y is (2x + y) // 2y.
 
@@ -196,3 +216,5 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY km_semanal DESC NULLS LAST, muertes_00_1
        aerolinea AS airline, km_semanal AS km_weekly, muertes_00_14 AS fatalities_b
 FROM d ORDER BY rank LIMIT 3
 """
+
+CSV_REGISTER_SQL = "SELECT * FROM airline_safety"

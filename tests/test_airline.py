@@ -23,3 +23,17 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_matches(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_csv_register_round_trip(spark, request, folder, tmp_path):
+    import os
+
+    data_dir = request.getfixturevalue(folder)
+    landing = str(tmp_path / "carriers")
+    back = airline.csv_register(spark, data_dir, folder=landing, database="aviation_test", table="carriers")
+    assert_matches(back, data_dir, airline.CSV_REGISTER_SQL)
+    raw = b"".join(open(os.path.join(landing, f), "rb").read() for f in os.listdir(landing) if f.startswith("part-"))
+    assert b"\n" not in raw and b'"' not in raw
+    spark.sql("DROP TABLE aviation_test.carriers")
+    assert any(f.startswith("part-") for f in os.listdir(landing))
