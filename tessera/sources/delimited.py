@@ -40,6 +40,7 @@ class TextFormat:
     date_format: str = "yyyy-MM-dd"
     encoding: str = "UTF-8"
     multi_line: bool = False
+    null_value: str = ""
     extra: dict = field(default_factory=dict)
 
     def options(self) -> dict[str, str]:
@@ -53,6 +54,7 @@ class TextFormat:
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
             "mode": "PERMISSIVE",
+            "nullValue": self.null_value,
         }
         # An empty quote character turns quoting off altogether.
         opts["quote"] = self.quote if self.quote is not None else ""
@@ -62,10 +64,15 @@ class TextFormat:
         return opts
 
 
-# Headerless comma-separated text with quoting where needed, as an import writes it.
+# Headerless comma-separated text with quoting where needed, NULL as an empty field:
+# the layout of an import of numeric and timestamp columns.
 IMPORT_CSV = TextFormat(sep=",")
-# Comma-separated text with a header line and multi-line quoted fields.
-HEADER_CSV = TextFormat(sep=",", header=True, multi_line=True, extra={"escape": '"'})
+# The same for tables with text columns: NULL is written as \N, so that an empty
+# string (written "") and NULL stay apart.
+IMPORT_TEXT_CSV = TextFormat(sep=",", null_value="\\N")
+# Comma-separated text with a header line, quotes doubled, multi-line quoted fields
+# and NULL as \N.
+HEADER_CSV = TextFormat(sep=",", header=True, multi_line=True, null_value="\\N", extra={"escape": '"'})
 # Headerless, unquoted comma-separated records separated by a bare carriage return.
 CR_RECORDS = TextFormat(sep=",", quote=None, line_sep="\r")
 
