@@ -156,13 +156,24 @@ def preview(df: DataFrame, order: Sequence[Column], n: int = 10, width: int = 20
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
     """(column_name, rows, distinct_values): exact row count and a HyperLogLog++ estimate
-    of distinct non-NULL values per column, from one scan with mergeable sketches."""
+    of distinct non-NULL values per column (NaN counts as one value).
+
+    Each non-NULL value is reduced to a 64-bit hash tagged with its column, and one
+    grouped sketch runs over the (column, hash) pairs. Sketches merge across tasks, so
+    only one small buffer per column and task is shuffled, and the sketch's buffer
+    layout is generated once, not once per column.
+    """
     columns = list(columns or df.columns)
-    aggs = [F.count(F.lit(1)).alias("rows")] + [
-        F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"d{i}") for i, c in enumerate(columns)
-    ]
-    wide = df.agg(*aggs)
-    cells = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").alias("distinct_values")) for i, c in enumerate(columns)]
+    tagged = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(c).alias("column_name"), F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))).alias("h"))
+                for c in columns
+            ]
+        )
+    )
+    pairs = df.select(tagged.alias("p")).select("p.column_name", "p.h")
+    sketches = pairs.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("h", rsd).alias("distinct_values")
     )
-    return wide.select("rows", F.inline(cells)).select("column_name", "rows", "distinct_values")
+    return sketches.select("column_name", "rows", "distinct_values")

@@ -30,3 +30,34 @@ def tail_rows(df: DataFrame, key: str, n: int, position_col: str = "position") -
     last = df.orderBy(F.col(key).desc_nulls_last()).limit(n)
     numbered = last.withColumn(position_col, F.row_number().over(Window.orderBy(F.col(key).asc())))
     return numbered.select(position_col, *df.columns).orderBy(position_col)
+
+
+def largest_distinct_keys(df: DataFrame, key: str, n: int) -> list:
+    """The n largest distinct non-NULL values of `key`, largest first, without a shuffle.
+
+    The top k rows by key (k = 4n to start) are taken with a top-k that keeps k rows per
+    task. If they hold at least n distinct keys, those n are exactly the largest n of the
+    table (every row with a larger key is among the k); otherwise, when copies crowd the
+    top, k doubles. Only k-row results reach the driver.
+    """
+    k = 4 * n
+    keys = df.select(key).where(F.col(key).isNotNull())
+    while True:
+        top = [r[0] for r in keys.orderBy(F.col(key).desc()).limit(k).collect()]
+        distinct = sorted(set(top), reverse=True)
+        if len(distinct) >= n or len(top) < k:
+            return distinct[:n]
+        k *= 2
+
+
+def tail_distinct(df: DataFrame, key: str, n: int, position_col: str = "position") -> DataFrame:
+    """The rows of the n largest distinct keys (rows equal in key are copies; one is kept),
+    in ascending key order, numbered 1..n.
+
+    The rows are found with a range filter on the key, which reaches the file scan.
+    """
+    last = largest_distinct_keys(df, key, n)
+    if not last:
+        return tail_rows(df.limit(0), key, n, position_col)
+    rows = df.where(F.col(key) >= F.lit(last[-1])).dropDuplicates([key])
+    return tail_rows(rows, key, n, position_col)

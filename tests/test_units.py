@@ -205,3 +205,14 @@ def test_forest_rejects_label_as_feature_and_learns_a_planted_signal(spark):
     held = predict(model, df.where(~F.col("in_train")), ["id", "label"]).collect()
     accuracy = sum(r["label"] == r["predicted"] for r in held) / len(held)
     assert accuracy > 0.9
+
+
+def test_tail_distinct_skips_crowding_copies(spark):
+    from tessera.operators.ranking import tail_distinct
+
+    rows = [(i, f"v{i}") for i in range(1, 31)] + [(30, "v30")] * 50 + [(29, "v29")] * 7
+    df = spark.createDataFrame(rows, "id long, v string").repartition(4)
+    got = [(r["position"], r["id"]) for r in tail_distinct(df, "id", 5).collect()]
+    assert got == [(1, 26), (2, 27), (3, 28), (4, 29), (5, 30)]
+    assert tail_distinct(df.limit(0), "id", 5).count() == 0
+    assert [r["id"] for r in tail_distinct(df, "id", 50).collect()] == list(range(1, 31))
