@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import clean_title
+from tessera.functions.text import clean_title, keep_token
 from tessera.operators.periods import distinct_entities
 from tessera.operators.words import (
     fused_tokens,
@@ -21,7 +21,6 @@ from tessera.operators.words import (
     top_words,
     word_counts,
 )
-from tessera.functions.text import keep_token
 from tessera.session import fresh_folder
 from tessera.sources.delimited import malformed_lines, parse_lines, write_lines
 from tessera.sources.tables import TITLE_FILE, load
@@ -83,7 +82,7 @@ def title_words_report(spark: SparkSession, data_dir: str, target: str | None =
 
     Returns the (rank, line) rows that were written.
     """
-    lines = report_lines(title_top_words(spark, data_dir)).cache()
+    lines = report_lines(title_top_words(spark, data_dir))
     target = target or fresh_folder(spark, "title-words-report")
     write_lines(lines, "rank", "line", target)
     return lines

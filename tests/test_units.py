@@ -216,3 +216,57 @@ def test_tail_distinct_skips_crowding_copies(spark):
     assert got == [(1, 26), (2, 27), (3, 28), (4, 29), (5, 30)]
     assert tail_distinct(df.limit(0), "id", 5).count() == 0
     assert [r["id"] for r in tail_distinct(df, "id", 50).collect()] == list(range(1, 31))
+
+
+def test_external_tables_follow_the_writer_format(spark, tmp_path):
+    from tessera.sources.catalog import ensure_database, register_external
+    from tessera.sources.delimited import TextFormat
+
+    ts = datetime.datetime(2020, 1, 2, 3, 4, 5, 678901)
+    df = spark.createDataFrame([(1, 2, 3, 4, ts), (5, None, 7, 0, None)], MOVIE_RATINGS)
+    ensure_database(spark, "landing_test", location=str(tmp_path / "db"))
+    for name, fmt in [("commas", IMPORT_CSV), ("tabs", TextFormat(sep="\t"))]:
+        folder = str(tmp_path / name)
+        write_delimited(df, folder, fmt)
+        table = register_external(spark, "landing_test", name, MOVIE_RATINGS, folder, fmt)
+        assert sorted(table.collect(), key=repr) == sorted(df.collect(), key=repr)
+    spark.sql("DROP TABLE landing_test.tabs")
+    assert os.listdir(str(tmp_path / "tabs"))
+
+
+def test_reconcile_counts_a_missing_landing_as_zero(spark, tmp_path):
+    import uuid
+
+    from tessera.plans import ingest
+    from tessera.sources import jdbc
+
+    # An embedded, in-memory database private to this test's JVM.
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    movies = spark.createDataFrame([(1, "Ωmega", datetime.date(2000, 1, 1)), (2, None, None)], "id long, title string, release_date date")
+    jdbc.write_table(movies, url, "movies", props, varchar_text=False)
+    jdbc.write_table(movies.limit(0), url, "movie_users_empty", props, varchar_text=False)
+    got = ingest.reconcile(spark, url, props, str(tmp_path / "nothing"), ["movies"]).collect()
+    assert [tuple(r) for r in got] == [("movies", 2, 0, False)]
+    back = ingest.movies_import(spark, url, props, str(tmp_path / "landing"))
+    assert sorted(back.collect(), key=repr) == sorted(movies.collect(), key=repr)
+    assert jdbc.key_bounds(spark, url, "movie_users_empty", "id", props) == (None, None)
+
+
+def test_empty_table_import_lands_a_marker_and_no_rows(spark, tmp_path):
+    import uuid
+
+    from tessera.sources import jdbc
+    from tessera.sources.tables import MOVIES
+
+    # An embedded, in-memory database private to this test's JVM.
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    empty = spark.createDataFrame([], MOVIES)
+    jdbc.write_table(empty, url, "movies", props, varchar_text=False)
+    folder = str(tmp_path / "movies")
+    assert jdbc.import_table(spark, url, "movies", folder, props, MOVIES, split_by="id") == 0
+    names = os.listdir(folder)
+    assert "_SUCCESS" in names and any(n.startswith("part-") for n in names)
+    audit = jdbc.audit(spark, str(tmp_path), ["movies"]).collect()
+    assert [tuple(r) for r in audit] == [("movies", 0, 0, 0)]
