@@ -1,10 +1,9 @@
 """Data-quality profiles, frequency tables, contingency tables and previews.
 
-A table profile reads the table once: every count, NaN count, moment and extreme of
-every column is one aggregate, and exact distinct counts are part of the same plan
-(Spark expands the rows once per distinct-counted column, so very wide tables should
-be profiled in batches of columns). The one-row result is unpivoted into one row per
-column.
+A table profile is two aggregates over the table: one for every count, NaN count,
+moment and extreme of every column, one for the exact distinct counts (Spark expands
+the rows once per distinct-counted column, so very wide tables should be profiled in
+batches of columns). Each one-row result is unpivoted into one row per column.
 """
 
 from __future__ import annotations
@@ -44,45 +43,66 @@ def table_profile(df: DataFrame, table_name: str, columns: Sequence[str] | None
     * ``mean``, ``stddev`` (sample), ``min`` and ``max`` are over non-NULL, non-NaN
       values of numeric columns as doubles, and NULL for text and other types or when
       no value remains (``stddev`` also with a single value).
+
+    The plain statistics and the exact distinct counts are two aggregates: mixing them
+    in one would make Spark repeat every row once more for the plain statistics on top
+    of once per distinct-counted column. Each aggregate is unpivoted to one row per
+    column and the two small results are joined on the column name.
     """
     columns = list(columns or df.columns)
-    aggs: list[Column] = [F.count(F.lit(1)).alias("rows")]
+    stats: list[Column] = [F.count(F.lit(1)).alias("rows")]
+    distinct: list[Column] = []
     for i, name in enumerate(columns):
         dtype = df.schema[name].dataType
         c = F.col(f"`{name}`")
-        aggs += [
-            F.count(c).alias(f"nn{i}"),
-            F.count_distinct(c).alias(f"dc{i}"),
-            F.max(c.isNull().cast("int")).alias(f"hn{i}"),
-        ]
+        stats.append(F.count(c).alias(f"nn{i}"))
+        distinct += [F.count_distinct(c).alias(f"dc{i}"), F.max(c.isNull().cast("int")).alias(f"hn{i}")]
         if isinstance(dtype, _FLOATING):
-            aggs.append(F.count_if(F.isnan(c)).alias(f"nan{i}"))
+            stats.append(F.count_if(F.isnan(c)).alias(f"nan{i}"))
             value = F.when(~F.isnan(c), c.cast("double"))
         else:
-            aggs.append(F.lit(None).cast("long").alias(f"nan{i}"))
+            stats.append(F.lit(None).cast("long").alias(f"nan{i}"))
             value = c.cast("double") if isinstance(dtype, _NUMERIC) else F.lit(None).cast("double")
-        aggs += [
+        stats += [
             F.avg(value).alias(f"mean{i}"),
             F.stddev_samp(value).alias(f"sd{i}"),
             F.min(value).alias(f"min{i}"),
             F.max(value).alias(f"max{i}"),
         ]
-    wide = df.agg(*aggs)
-    per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(f"nn{i}").alias("non_null"),
-            F.col(f"nan{i}").alias("nan_count"),
-            (F.col(f"dc{i}") + F.coalesce(F.col(f"hn{i}"), F.lit(0))).cast("long").alias("distinct_count"),
-            F.col(f"mean{i}").alias("mean"),
-            F.col(f"sd{i}").alias("stddev"),
-            F.col(f"min{i}").alias("min"),
-            F.col(f"max{i}").alias("max"),
+    per_column_stats = df.agg(*stats).select(
+        "rows",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("column_name"),
+                        F.col(f"nn{i}").alias("non_null"),
+                        F.col(f"nan{i}").alias("nan_count"),
+                        F.col(f"mean{i}").alias("mean"),
+                        F.col(f"sd{i}").alias("stddev"),
+                        F.col(f"min{i}").alias("min"),
+                        F.col(f"max{i}").alias("max"),
+                    )
+                    for i, name in enumerate(columns)
+                ]
+            )
+        ),
+    )
+    per_column_distinct = df.agg(*distinct).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("column_name"),
+                        (F.col(f"dc{i}") + F.coalesce(F.col(f"hn{i}"), F.lit(0))).cast("long").alias("distinct_count"),
+                    )
+                    for i, name in enumerate(columns)
+                ]
+            )
         )
-        for i, name in enumerate(columns)
-    ]
-    long_form = wide.select("rows", F.inline(F.array(*per_column)))
-    return long_form.select(
+    )
+    joined = per_column_stats.join(per_column_distinct, "column_name")
+    return joined.select(
         F.lit(table_name).alias("table_name"),
         "column_name",
         "rows",
