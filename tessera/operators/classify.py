@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -109,3 +110,34 @@ def fit_forest(
 def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str], prediction_col: str = "predicted") -> DataFrame:
     """`keep` columns with the predicted label string."""
     return model.transform(df).select(*keep, prediction_col)
+
+
+def evaluate_predictions(scored: DataFrame, train: DataFrame, label: str, label_index: str, prediction: str) -> DataFrame:
+    """(held_out, accuracy, weighted_f1, majority_accuracy) of scored held-out rows.
+
+    `scored` holds the indexed label and the predicted index; `majority_accuracy` is the
+    share of held-out rows whose label is the most common label of `train` (ties by
+    label), the bar a useful classifier must clear.
+    """
+    scored = scored.persist()
+    try:
+        held_out = scored.count()
+        metrics = {}
+        for metric in ("accuracy", "weightedFMeasure"):
+            evaluator = MulticlassClassificationEvaluator(
+                labelCol=label_index, predictionCol=prediction, metricName=metric
+            )
+            metrics[metric] = evaluator.evaluate(scored) if held_out else None
+        top = train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.asc(label)).first()
+        majority = (
+            scored.agg(F.avg((F.col(label) == F.lit(top[0])).cast("double"))).first()[0]
+            if top is not None and held_out
+            else None
+        )
+    finally:
+        scored.unpersist()
+    spark = train.sparkSession
+    return spark.createDataFrame(
+        [(held_out, metrics["accuracy"], metrics["weightedFMeasure"], majority)],
+        "held_out long, accuracy double, weighted_f1 double, majority_accuracy double",
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators.classify import (
     category_index,
     complete_rows,
+    evaluate_predictions,
     feature_arrays,
     fit_forest,
     in_train,
@@ -194,6 +195,15 @@ def band_genre_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict(model, rows.where(~F.col("in_train")), ["id", "genre"], "predicted_genre")
 
 
+def band_status_forest_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row judging the band-status forest on held-out bands: held_out rows, accuracy,
+    weighted F1, and the accuracy of always predicting the most common training status."""
+    rows = _eligible(spark, data_dir, "status", ["score", "formed_in"])
+    model = _fit_status_model(rows)
+    scored = model.transform(rows.where(~F.col("in_train")))
+    return evaluate_predictions(scored, rows.where("in_train"), "status", "_label", "_prediction")
+
+
 def band_status_model_reuse(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Fit the band-status forest, save it, load it back and score every eligible band."""
     rows = _eligible(spark, data_dir, "status", ["score", "formed_in"])

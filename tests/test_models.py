@@ -92,3 +92,16 @@ def test_saved_model_predicts_like_the_fitted_one(spark, data_root, tmp_path):
     assert direct and all(reused[i] == p for i, p in direct.items())
     eligible = bands._eligible(spark, data_dir, "status", ["score", "formed_in"]).count()
     assert len(reused) == eligible
+
+
+def test_forest_evaluation_agrees_with_predictions(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    row = bands.band_status_forest_evaluation(spark, data_dir).first()
+    _, accuracy, baseline = _accuracy_and_baseline(
+        spark, data_dir, bands.band_status_forest, "status", "predicted_status", ["score", "formed_in"]
+    )
+    assert row["held_out"] > 0
+    assert abs(row["accuracy"] - accuracy) < 1e-9
+    assert abs(row["majority_accuracy"] - baseline) < 1e-9
+    assert row["accuracy"] > row["majority_accuracy"]
+    assert 0 < row["weighted_f1"] <= 1
