@@ -270,3 +270,13 @@ def test_empty_table_import_lands_a_marker_and_no_rows(spark, tmp_path):
     assert "_SUCCESS" in names and any(n.startswith("part-") for n in names)
     audit = jdbc.audit(spark, str(tmp_path), ["movies"]).collect()
     assert [tuple(r) for r in audit] == [("movies", 0, 0, 0)]
+
+
+def test_crosstab_with_many_column_values(spark):
+    rows = [(i % 3, i) for i in range(100)] + [(None, None), (1, None)]
+    df = spark.createDataFrame(rows, "r int, c int")
+    got = crosstab_long(df, "r", "c").collect()
+    assert len(got) == 4 * 101
+    assert sum(x["count"] for x in got) == len(rows)
+    cells = {(x["r"], x["c"]): x["count"] for x in got}
+    assert cells[(None, None)] == 1 and cells[(1, None)] == 1 and cells[(0, 3)] == 1 and cells[(1, 3)] == 0
