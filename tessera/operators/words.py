@@ -49,7 +49,7 @@ def longest(df: DataFrame, text: str, tie_break: Sequence[Column] = ()) -> DataF
     return scored.orderBy(*order).limit(1)
 
 
-def fused_tokens(df: DataFrame, order_col: str, text: str, sep: str = " ", bucket_width: int = 1 << 16) -> DataFrame:
+def fused_tokens(df: DataFrame, order_col: str, text: str, sep: str = " ", bucket_width: int = 1 << 20) -> DataFrame:
     """Tokens of all texts concatenated in `order_col` order with no separator, split at `sep`.
 
     The concatenation is never built. A text containing a separator contributes its

@@ -86,10 +86,25 @@ def album_review_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _albums_with_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Albums with a known band, carrying the band's attributes: one row per album.
+
+    Joining the two catalogue tables first means the review table, the large and
+    skewed one, meets a single table in a single join.
+    """
+    bands = load(spark, data_dir, "bands").select(F.col("id").alias("band"), *BAND_ATTRIBUTES)
+    albums = load(spark, data_dir, "albums").select(
+        F.col("id").alias("album_id"), "band", F.col("title").alias("album_title"), "year"
+    )
+    return albums.join(bands, "band")
+
+
 def band_review_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per review whose album has a known band, with band attributes."""
-    bands = load(spark, data_dir, "bands").select(F.col("id").alias("band"), *BAND_ATTRIBUTES)
-    joined = album_review_join(spark, data_dir).join(bands, "band")
+    reviews = load(spark, data_dir, "band_reviews").select(
+        F.col("album").alias("album_id"), F.col("id").alias("review_id"), "score"
+    )
+    joined = reviews.join(_albums_with_bands(spark, data_dir), "album_id")
     return joined.select(
         F.col("band").alias("band_id"), *BAND_ATTRIBUTES, "album_title", "year", "review_id", "score"
     )
@@ -217,15 +232,19 @@ def band_status_model_reuse(spark: SparkSession, data_dir: str, folder: str | No
 def review_score_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """(genre, reviews, q25, q50, q75) of joined review scores per band genre.
 
-    Quartiles come from Spark's mergeable quantile sketch (relative rank error
-    1/`accuracy`), so a genre holding most reviews is summarised per task, not gathered.
+    Reviews are de-duplicated by id and stripped of NULL and NaN scores before their one
+    join (to albums that carry their band's genre). Quartiles come from Spark's mergeable
+    quantile sketch (relative rank error 1/`accuracy`), so a genre holding most reviews
+    is summarised per task, not gathered.
     """
-    joined = band_review_join(spark, data_dir).select("review_id", "genre", "score").dropDuplicates(["review_id"])
-    scored = joined.where(F.col("score").isNotNull() & ~F.isnan("score")).withColumn(
-        "score", F.col("score").cast("double")
+    reviews = unique_reviews(load(spark, data_dir, "band_reviews"))
+    scored = reviews.where(F.col("score").isNotNull() & ~F.isnan("score")).select(
+        F.col("album").alias("album_id"), F.col("score").cast("double").alias("score")
     )
+    genres = _albums_with_bands(spark, data_dir).select("album_id", "genre")
+    joined = scored.join(genres, "album_id")
     q = F.percentile_approx("score", [0.25, 0.5, 0.75], accuracy)
-    per_genre = scored.groupBy("genre").agg(F.count(F.lit(1)).alias("reviews"), q.alias("q"))
+    per_genre = joined.groupBy("genre").agg(F.count(F.lit(1)).alias("reviews"), q.alias("q"))
     return per_genre.select(
         "genre", "reviews", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75")
     )
