@@ -56,7 +56,8 @@ def ratio_half_even(num: Column, den: Column, digits: int = 0) -> Column:
 
 
 def ratio(num: Column, den: Column, digits: int = 0, mode: str = "half_up") -> Column:
-    """Dispatch on the rounding mode: ``half_up`` (Hive ROUND) or ``half_even`` (Pig ROUND_TO)."""
+    """Dispatch on the rounding mode: ``half_up`` (ties away from zero) or ``half_even``
+    (ties to the even digit)."""
     if mode == "half_up":
         return ratio_half_up(num, den, digits)
     if mode == "half_even":

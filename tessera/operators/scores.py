@@ -70,7 +70,8 @@ def entity_scores_per_value(entities: DataFrame, albums: DataFrame, reviews: Dat
     """One row per entity and distinct review score: the literal grouping by (id, name, score).
 
     Each group's mean is its own score, rounded half up to 2 decimals (NULL and NaN
-    stay as they are). Kept to reproduce the original job's output.
+    stay as they are). This is what grouping by the score alongside the entity gives;
+    `entity_scores` is the per-entity mean.
     """
     pairs = reviews.select("album", "score").distinct()
     linked = pairs.join(albums.select(F.col("id").alias("album"), F.col("band").alias("id")), "album")

@@ -117,7 +117,8 @@ def band_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def band_scores_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per band and distinct review score, as the original job groups them."""
+    """One row per band and distinct review score: the grouping by (id, name, score), in
+    which each group's mean is its own score. Kept next to the per-band mean for comparison."""
     bands, albums, reviews = _tables(spark, data_dir)
     return entity_scores_per_value(bands, albums, reviews, BAND_ATTRIBUTES)
 

@@ -64,8 +64,8 @@ def title_top_words_literal(spark: SparkSession, data_dir: str, k: int = 10) ->
     """Top words when cleaned titles are concatenated in file order without a separator.
 
     A title's last word fuses with the next title's first word ('red sky' then
-    'red sea' gives 'red', 'skyred', 'sea'): the behaviour of the original word-count
-    script, kept for comparison with the per-title count.
+    'red sea' gives 'red', 'skyred', 'sea'). Kept for comparison with the per-title
+    count, which never fuses words of different titles.
     """
     words = fused_tokens(_clean_titles(spark, data_dir), "line_id", "t")
     counts = words.where(keep_token(F.col("word"))).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
