@@ -20,6 +20,7 @@ from tessera.operators.classify import (
     in_train,
     predict,
 )
+from tessera.operators.joins import join_splitting_hot_keys
 from tessera.operators.profile import (
     approx_distinct_counts,
     crosstab_long,
@@ -72,7 +73,11 @@ def band_formed_status_crosstab(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def album_review_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per review with a matching album, album and review columns kept apart."""
+    """One row per review with a matching album, album and review columns kept apart.
+
+    Reviews of the few albums holding a large share of them join a broadcast of those
+    albums; the rest take a shuffled join.
+    """
     _, albums, reviews = _tables(spark, data_dir)
     a = albums.select(
         F.col("id").alias("album_id"), "band", F.col("title").alias("album_title"), "year"
@@ -81,7 +86,7 @@ def album_review_join(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("album").alias("album_id"), F.col("id").alias("review_id"),
         F.col("title").alias("review_title"), "score",
     )
-    return a.join(r, "album_id").select(
+    return join_splitting_hot_keys(r, a, "album_id").select(
         "album_id", "band", "album_title", "year", "review_id", "review_title", "score"
     )
 
@@ -104,7 +109,7 @@ def band_review_join(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = load(spark, data_dir, "band_reviews").select(
         F.col("album").alias("album_id"), F.col("id").alias("review_id"), "score"
     )
-    joined = reviews.join(_albums_with_bands(spark, data_dir), "album_id")
+    joined = join_splitting_hot_keys(reviews, _albums_with_bands(spark, data_dir), "album_id")
     return joined.select(
         F.col("band").alias("band_id"), *BAND_ATTRIBUTES, "album_title", "year", "review_id", "score"
     )

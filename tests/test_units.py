@@ -280,3 +280,18 @@ def test_crosstab_with_many_column_values(spark):
     assert sum(x["count"] for x in got) == len(rows)
     cells = {(x["r"], x["c"]): x["count"] for x in got}
     assert cells[(None, None)] == 1 and cells[(1, None)] == 1 and cells[(0, 3)] == 1 and cells[(1, 3)] == 0
+
+
+def test_hot_keys_join_apart_and_match_a_plain_join(spark):
+    from tessera.operators.joins import hot_keys, join_splitting_hot_keys
+
+    # One album holds a third of the reviews.
+    reviews = [(i, 7 if i % 3 == 0 else i % 50, float(i)) for i in range(3000)] + [(9999, None, 1.0)]
+    big = spark.createDataFrame(reviews, "review_id long, album_id long, score double").repartition(5)
+    small = spark.createDataFrame([(a, f"t{a}") for a in range(0, 60, 2)], "album_id long, title string")
+    assert hot_keys(big, "album_id", min_share=0.1)[0] == 7
+    got = join_splitting_hot_keys(big, small, "album_id")
+    plain = big.join(small, "album_id")
+    assert sorted(got.collect()) == sorted(plain.select(*got.columns).collect())
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
