@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,21 +35,29 @@ def tail_rows(df: DataFrame, key: str, n: int, position_col: str = "position") -
 
 
 def largest_distinct_keys(df: DataFrame, key: str, n: int) -> list:
-    """The n largest distinct non-NULL values of `key`, largest first, without a shuffle.
+    """The n largest distinct non-NULL values of `key`, largest first, from one scan.
 
-    The top k rows by key (k = 4n to start) are taken with a top-k that keeps k rows per
-    task. If they hold at least n distinct keys, those n are exactly the largest n of the
-    table (every row with a larger key is among the k); otherwise, when copies crowd the
-    top, k doubles. Only k-row results reach the driver.
+    Each task streams its Arrow batches of the key column and keeps only its own n
+    largest distinct values (so any number of copies of a key costs nothing); the few
+    survivors of all tasks are then de-duplicated and the n largest kept. Spark has no
+    built-in top-n-distinct aggregate, hence the per-task pandas step; it sees only the
+    key column.
     """
-    k = 4 * n
-    keys = df.select(key).where(F.col(key).isNotNull())
-    while True:
-        top = [r[0] for r in keys.orderBy(F.col(key).desc()).limit(k).collect()]
-        distinct = sorted(set(top), reverse=True)
-        if len(distinct) >= n or len(top) < k:
-            return distinct[:n]
-        k *= 2
+    column = df.select(key).where(F.col(key).isNotNull())
+
+    def keep_largest(batches):
+        best = None
+        for batch in batches:
+            values = batch[key].to_numpy()
+            if len(values) == 0:
+                continue
+            candidates = np.unique(values)[-n:]
+            best = candidates if best is None else np.unique(np.concatenate([best, candidates]))[-n:]
+        if best is not None:
+            yield pd.DataFrame({key: best})
+
+    survivors = column.mapInPandas(keep_largest, column.schema)
+    return [r[0] for r in survivors.distinct().orderBy(F.col(key).desc()).limit(n).collect()]
 
 
 def tail_distinct(df: DataFrame, key: str, n: int, position_col: str = "position") -> DataFrame:

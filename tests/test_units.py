@@ -295,3 +295,12 @@ def test_hot_keys_join_apart_and_match_a_plain_join(spark):
     assert sorted(got.collect()) == sorted(plain.select(*got.columns).collect())
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_largest_distinct_keys_with_a_third_of_rows_copied(spark):
+    from tessera.operators.ranking import largest_distinct_keys
+
+    rows = [(i,) for i in range(1, 2001)] + [(2000,)] * 1000 + [(None,)] * 5
+    df = spark.createDataFrame(rows, "id long").repartition(6)
+    assert largest_distinct_keys(df, "id", 4) == [2000, 1999, 1998, 1997]
+    assert largest_distinct_keys(df.where("id IS NULL"), "id", 4) == []
