@@ -27,3 +27,9 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_matches(job(spark, data_dir), data_dir, sql)
+
+
+def test_csv_round_trip_counts_do_not_depend_on_columns(spark, odd, tmp_path):
+    df = bands.band_csv_load(spark, odd, folder=str(tmp_path / "reviews"))
+    full = df.count()
+    assert df.select("id").count() == full == df.select("content").count() == df.select("score", "title").count()
