@@ -248,7 +248,7 @@ def review_score_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
         F.col("album").alias("album_id"), F.col("score").cast("double").alias("score")
     )
     genres = _albums_with_bands(spark, data_dir).select("album_id", "genre")
-    joined = scored.join(genres, "album_id")
+    joined = join_splitting_hot_keys(scored, genres, "album_id")
     q = F.percentile_approx("score", [0.25, 0.5, 0.75], accuracy)
     per_genre = joined.groupBy("genre").agg(F.count(F.lit(1)).alias("reviews"), q.alias("q"))
     return per_genre.select(
