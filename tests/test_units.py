@@ -304,3 +304,16 @@ def test_largest_distinct_keys_with_a_third_of_rows_copied(spark):
     df = spark.createDataFrame(rows, "id long").repartition(6)
     assert largest_distinct_keys(df, "id", 4) == [2000, 1999, 1998, 1997]
     assert largest_distinct_keys(df.where("id IS NULL"), "id", 4) == []
+
+
+def test_keyed_table_takes_the_latest_batch_and_ignores_replays(spark, tmp_path):
+    from tessera.streaming.keyed import read_current, upsert_batch
+
+    target = str(tmp_path / "keyed")
+    first = spark.createDataFrame([(1, 10), (2, 20)], "k long, v long")
+    upsert_batch(first, target, 0)
+    second = spark.createDataFrame([(2, 25), (3, 30)], "k long, v long")
+    upsert_batch(second, target, 1)
+    upsert_batch(second, target, 1)  # the same micro-batch replayed after a failure
+    got = sorted(tuple(r) for r in read_current(spark, target, ["k"]).collect())
+    assert got == [(1, 10), (2, 25), (3, 30)]
