@@ -20,6 +20,7 @@ from tessera.sources.tables import AIRLINE_SAFETY, MOVIE_RATINGS, TITLE_FILE
 
 
 def test_tab_separated_lines_keep_only_well_formed(spark):
+    # Made up for the test: one good line and deliberately broken ones.
     lines = spark.createDataFrame(
         [
             (1, "1\tGood (1995)\t1995-01-01"),
@@ -41,6 +42,7 @@ def test_tab_separated_lines_keep_only_well_formed(spark):
 
 
 def test_carriage_return_records(spark, tmp_path):
+    # Made up for the test: three carrier records separated by bare carriage returns.
     path = tmp_path / "carriers.csv"
     path.write_bytes(b"a,1\rb*,2\rc,3")
     schema = "name string, n int"
