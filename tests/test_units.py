@@ -319,3 +319,21 @@ def test_keyed_table_takes_the_latest_batch_and_ignores_replays(spark, tmp_path)
     upsert_batch(second, target, 1)  # the same micro-batch replayed after a failure
     got = sorted(tuple(r) for r in read_current(spark, target, ["k"]).collect())
     assert got == [(1, 10), (2, 25), (3, 30)]
+
+
+def test_text_columns_get_varchar_sized_to_the_data(spark):
+    import uuid
+
+    from tessera.sources import jdbc
+
+    # An embedded, in-memory database private to this test's JVM.
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    names = spark.createDataFrame([(1, "writer"), (2, "Ωmega engineer")], "id long, name string")
+    assert jdbc.text_column_types(names) == "`name` VARCHAR(14)"
+    jdbc.write_table(names, url, "occupations", props)
+    too_long = spark.createDataFrame([(3, "x" * 15)], "id long, name string")
+    with pytest.raises(Exception):
+        too_long.write.mode("append").jdbc(url, "occupations", properties=props)
+    back = spark.read.jdbc(url, "occupations", properties=props)
+    assert sorted(back.collect()) == sorted(names.collect())
