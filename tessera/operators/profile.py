@@ -1,9 +1,10 @@
 """Data-quality profiles, frequency tables, contingency tables and previews.
 
-A table profile is two aggregates over the table: one for every count, NaN count,
-moment and extreme of every column, one for the exact distinct counts (Spark expands
-the rows once per distinct-counted column, so very wide tables should be profiled in
-batches of columns). Each one-row result is unpivoted into one row per column.
+A table profile is a few aggregates over the table: one for every count, NaN count,
+moment and extreme of every column, and one per batch of columns for the exact
+distinct counts (Spark expands the rows once per distinct-counted column, so the
+batches bound that expansion). Each one-row result is unpivoted into one row per
+column.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ PROFILE_COLUMNS = (
 )
 
 
-def table_profile(df: DataFrame, table_name: str, columns: Sequence[str] | None = None) -> DataFrame:
+def table_profile(df: DataFrame, table_name: str, columns: Sequence[str] | None = None, distinct_batch: int = 8) -> DataFrame:
     """One row per column: counts, NULLs, NaNs, exact cardinality and summary statistics.
 
     * ``non_null`` counts non-NULL values (NaN included); ``nan_count`` is the number of
@@ -44,10 +45,11 @@ def table_profile(df: DataFrame, table_name: str, columns: Sequence[str] | None
       values of numeric columns as doubles, and NULL for text and other types or when
       no value remains (``stddev`` also with a single value).
 
-    The plain statistics and the exact distinct counts are two aggregates: mixing them
-    in one would make Spark repeat every row once more for the plain statistics on top
-    of once per distinct-counted column. Each aggregate is unpivoted to one row per
-    column and the two small results are joined on the column name.
+    The plain statistics and the exact distinct counts are separate aggregates: mixing
+    them would make Spark repeat every row once more for the plain statistics on top of
+    once per distinct-counted column. Distinct counts run `distinct_batch` columns per
+    aggregate, which bounds that repetition for wide tables. Each aggregate is unpivoted
+    to one row per column and the small results are joined on the column name.
     """
     columns = list(columns or df.columns)
     stats: list[Column] = [F.count(F.lit(1)).alias("rows")]
@@ -88,19 +90,24 @@ def table_profile(df: DataFrame, table_name: str, columns: Sequence[str] | None
             )
         ),
     )
-    per_column_distinct = df.agg(*distinct).select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(name).alias("column_name"),
-                        (F.col(f"dc{i}") + F.coalesce(F.col(f"hn{i}"), F.lit(0))).cast("long").alias("distinct_count"),
-                    )
-                    for i, name in enumerate(columns)
-                ]
+    per_column_distinct = None
+    for start in range(0, len(columns), distinct_batch):
+        batch = list(enumerate(columns))[start:start + distinct_batch]
+        aggs = [a for i, _ in batch for a in distinct[2 * i:2 * i + 2]]
+        part = df.agg(*aggs).select(
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(name).alias("column_name"),
+                            (F.col(f"dc{i}") + F.coalesce(F.col(f"hn{i}"), F.lit(0))).cast("long").alias("distinct_count"),
+                        )
+                        for i, name in batch
+                    ]
+                )
             )
         )
-    )
+        per_column_distinct = part if per_column_distinct is None else per_column_distinct.unionByName(part)
     joined = per_column_stats.join(per_column_distinct, "column_name")
     return joined.select(
         F.lit(table_name).alias("table_name"),

@@ -337,3 +337,11 @@ def test_text_columns_get_varchar_sized_to_the_data(spark):
         too_long.write.mode("append").jdbc(url, "occupations", properties=props)
     back = spark.read.jdbc(url, "occupations", properties=props)
     assert sorted(back.collect()) == sorted(names.collect())
+
+
+def test_profile_batches_distinct_counts_of_wide_tables(spark):
+    cols = [f"c{i}" for i in range(11)]
+    df = spark.createDataFrame([tuple(j * (i + 1) % 5 for i in range(11)) for j in range(20)], ", ".join(f"{c} int" for c in cols))
+    narrow = {r["column_name"]: r["distinct_count"] for r in table_profile(df, "t", distinct_batch=3).collect()}
+    wide = {r["column_name"]: r["distinct_count"] for r in table_profile(df, "t").collect()}
+    assert narrow == wide and len(narrow) == 11
