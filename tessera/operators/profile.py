@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
@@ -25,6 +25,7 @@ from pyspark.sql.types import (
 )
 
 from tessera.functions.text import shorten
+from tessera.operators.ranking import rank_all
 
 _NUMERIC = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 _FLOATING = (FloatType, DoubleType)
@@ -132,11 +133,11 @@ def value_counts(df: DataFrame, column: str, count_col: str = "count") -> DataFr
 def ranked_value_counts(df: DataFrame, column: str) -> DataFrame:
     """(rank, value, count): most common first, ties by value with NULL last.
 
-    The ranking window runs over the distinct values only, one row each.
+    The distinct values are ranked with a distributed sort, so a column with very many
+    distinct values is never numbered in one task.
     """
     counts = value_counts(df, column)
-    order = [F.col("count").desc(), F.col(column).asc_nulls_last()]
-    return counts.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), column, "count")
+    return rank_all(counts, [F.col("count").desc(), F.col(column).asc_nulls_last()])
 
 
 def crosstab_long(df: DataFrame, row: str, col: str, count_col: str = "count", max_values: int = 10000) -> DataFrame:

@@ -27,6 +27,26 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     return ranked.select(rank_col, *df.columns).orderBy(rank_col)
 
 
+def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Every row of `df` numbered 1..N under `order`, without gathering rows in one task.
+
+    The rows are range-partitioned and sorted (Spark's distributed sort), numbered within
+    each sorted partition, and shifted by the number of rows in the partitions before
+    it; only one count per partition is combined in a single place. `order` must end
+    in a unique key for the numbering to be deterministic.
+    """
+    sorted_rows = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    local = sorted_rows.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    )
+    sizes = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset")
+    )
+    ranked = local.join(offsets, "_part").withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int"))
+    return ranked.select(rank_col, *df.columns)
+
+
 def tail_rows(df: DataFrame, key: str, n: int, position_col: str = "position") -> DataFrame:
     """The n rows with the largest `key`, in ascending key order, numbered 1..n."""
     last = df.orderBy(F.col(key).desc_nulls_last()).limit(n)

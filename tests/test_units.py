@@ -345,3 +345,15 @@ def test_profile_batches_distinct_counts_of_wide_tables(spark):
     narrow = {r["column_name"]: r["distinct_count"] for r in table_profile(df, "t", distinct_batch=3).collect()}
     wide = {r["column_name"]: r["distinct_count"] for r in table_profile(df, "t").collect()}
     assert narrow == wide and len(narrow) == 11
+
+
+def test_rank_all_numbers_every_row_across_partitions(spark):
+    from tessera.operators.ranking import rank_all
+
+    rows = [(f"v{i:04d}", (i * 7919) % 97) for i in range(2000)]
+    df = spark.createDataFrame(rows, "value string, n long").repartition(7)
+    got = rank_all(df, [F.col("n").desc(), F.col("value").asc()]).collect()
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert [(r["rank"], r["value"]) for r in sorted(got, key=lambda r: r["rank"])] == [
+        (i + 1, v) for i, (v, _) in enumerate(expected)
+    ]
