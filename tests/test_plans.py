@@ -115,3 +115,44 @@ def test_exact_rounding_matches_fractions(spark, pairs, digits):
     for (n, d), row in zip(pairs, got):
         assert row["u"] == _half_up(n, d, digits)
         assert row["e"] == _half_even(n, d, digits)
+
+
+def _well_formed(line):
+    import datetime
+    import re
+
+    if line == "":
+        return None
+    fields = line.split("\t")
+    if len(fields) != 3 or not re.fullmatch(r"[+-]?[0-9]+", fields[0]):
+        return False
+    if not -(2**63) <= int(fields[0]) < 2**63:
+        return False
+    if fields[2] == "":
+        return True
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", fields[2]):
+        return False
+    try:
+        datetime.date(int(fields[2][:4]), int(fields[2][5:7]), int(fields[2][8:]))
+    except ValueError:
+        return False
+    return True
+
+
+_pieces = st.sampled_from(
+    ["1", "42", "-7", "+3", "12x", "9223372036854775807", "9223372036854775808", "", " ", "Title", "A (1999)",
+     "2001-02-28", "2001-02-29", "1999-13-01", "1999-1-1", "2020-12-31"]
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.lists(_pieces, min_size=0, max_size=5).map("\t".join), min_size=1, max_size=120))
+def test_title_line_parsing_matches_a_plain_statement(spark, lines):
+    from tessera.sources.delimited import split_lines
+    from tessera.sources.tables import TITLE_FILE
+
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    got = {r["line_id"]: (r["empty"], r["well_formed"]) for r in split_lines(df, "line", TITLE_FILE).collect()}
+    for i, line in enumerate(lines):
+        expected = _well_formed(line)
+        assert got[i] == ((True, False) if expected is None else (False, expected)), line
