@@ -156,3 +156,14 @@ def test_title_line_parsing_matches_a_plain_statement(spark, lines):
     for i, line in enumerate(lines):
         expected = _well_formed(line)
         assert got[i] == ((True, False) if expected is None else (False, expected)), line
+
+
+def test_tail_filter_reaches_the_scan(spark, sf001):
+    plan = _plan(ratings.ratings_tail_rows(spark, sf001))
+    assert "PushedFilters: [IsNotNull(id), GreaterThanOrEqual(id," in plan
+
+
+def test_score_roll_up_reads_only_the_columns_it_needs(spark, sf001):
+    plan = _plan(bands.band_scores(spark, sf001))
+    assert "ReadSchema: struct<id:bigint,album:bigint,score:float>" in plan
+    assert "content" not in plan
