@@ -357,3 +357,18 @@ def test_rank_all_numbers_every_row_across_partitions(spark):
     assert [(r["rank"], r["value"]) for r in sorted(got, key=lambda r: r["rank"])] == [
         (i + 1, v) for i, (v, _) in enumerate(expected)
     ]
+
+
+def test_declared_schema_turns_unparseable_fields_into_nulls(spark, tmp_path):
+    from tessera.sources.tables import ALBUMS, read_declared
+
+    # Made up for the test: an album file whose numeric columns arrived as text.
+    raw = spark.createDataFrame(
+        [("1", "10", "Demo", "1999"), ("2", "x", "Live", "n/a"), ("3", None, "Split", "2001")],
+        "c0 string, c1 string, c2 string, c3 string",
+    )
+    path = str(tmp_path / "albums.parquet")
+    raw.write.parquet(path)
+    got = sorted(tuple(r) for r in read_declared(spark, path, ALBUMS).collect())
+    assert got == [(1, 10, "Demo", 1999), (2, None, "Live", None), (3, None, "Split", 2001)]
+    assert read_declared(spark, path, ALBUMS).schema == ALBUMS
