@@ -69,13 +69,17 @@ def fused_tokens(df: DataFrame, order_col: str, text: str, sep: str = " ", bucke
         (F.instr(F.col(text), sep) > 0).cast("int").alias("open_close"),
     ).withColumn("p", split_tokens(F.col("t"), sep))
 
-    per_bucket = base.groupBy("bucket").agg(F.sum("open_close").alias("n"))
+    # One shuffle by bucket serves both the running count inside each bucket and the
+    # bucket totals, so the input is read and parsed once.
+    local = Window.partitionBy("bucket").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = base.withColumn("before", F.coalesce(F.sum("open_close").over(local), F.lit(0))).withColumn(
+        "in_bucket", F.sum("open_close").over(Window.partitionBy("bucket"))
+    )
+    per_bucket = numbered.groupBy("bucket").agg(F.first("in_bucket").alias("n"))
     offsets = per_bucket.select(
         "bucket",
         (F.sum("n").over(Window.orderBy("bucket")) - F.col("n")).alias("offset"),
     )
-    local = Window.partitionBy("bucket").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = base.withColumn("before", F.coalesce(F.sum("open_close").over(local), F.lit(0)))
     numbered = numbered.join(offsets, "bucket").withColumn("k", F.col("offset") + F.col("before"))
 
     spaced = numbered.where(F.col("open_close") == 1)
