@@ -23,3 +23,15 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_matches(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_parsed_quarantined_and_empty_lines_partition_the_file(spark, request, folder, tmp_path):
+    data_dir = request.getfixturevalue(folder)
+    parsed = {r[0] for r in titles.title_tsv_load(spark, data_dir).select("line_id").collect()}
+    quarantined = {r[0] for r in titles.title_tsv_quarantine(spark, data_dir, str(tmp_path / "q")).select("line_id").collect()}
+    lines = spark.read.parquet(f"{data_dir}/title_lines.parquet")
+    empty = {r[0] for r in lines.where("line = ''").select("line_id").collect()}
+    everything = {r[0] for r in lines.select("line_id").collect()}
+    assert not (parsed & quarantined) and not (parsed & empty) and not (quarantined & empty)
+    assert parsed | quarantined | empty == everything
