@@ -54,7 +54,9 @@ def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def feature_arrays(df: DataFrame, features: Sequence[str], keep: Sequence[str] = (), handle_invalid: str = "skip") -> DataFrame:
+def feature_arrays(
+    df: DataFrame, features: Sequence[str], keep: Sequence[str] = (), handle_invalid: str = "skip"
+) -> DataFrame:
     """`keep` columns and ``features`` as an array of doubles, in the given order.
 
     Rows with a NULL or NaN feature are skipped (``handle_invalid='skip'``) or raise
@@ -91,7 +93,9 @@ def fit_forest(
         inputs = list(features)
         for c in categorical:
             stages.append(
-                StringIndexer(inputCol=c, outputCol=f"_{c}_index", stringOrderType="frequencyDesc", handleInvalid="keep")
+                StringIndexer(
+                    inputCol=c, outputCol=f"_{c}_index", stringOrderType="frequencyDesc", handleInvalid="keep"
+                )
             )
             inputs.append(f"_{c}_index")
         stages.append(VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="skip"))
@@ -112,7 +116,9 @@ def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str], prediction
     return model.transform(df).select(*keep, prediction_col)
 
 
-def evaluate_predictions(scored: DataFrame, train: DataFrame, label: str, label_index: str, prediction: str) -> DataFrame:
+def evaluate_predictions(
+    scored: DataFrame, train: DataFrame, label: str, label_index: str, prediction: str
+) -> DataFrame:
     """(held_out, accuracy, weighted_f1, majority_accuracy) of scored held-out rows.
 
     `scored` holds the indexed label and the predicted index; `majority_accuracy` is the

@@ -36,7 +36,9 @@ PROFILE_COLUMNS = (
 )
 
 
-def table_profile(df: DataFrame, table_name: str, columns: Sequence[str] | None = None, distinct_batch: int = 8) -> DataFrame:
+def table_profile(
+    df: DataFrame, table_name: str, columns: Sequence[str] | None = None, distinct_batch: int = 8
+) -> DataFrame:
     """One row per column: counts, NULLs, NaNs, exact cardinality and summary statistics.
 
     * ``non_null`` counts non-NULL values (NaN included); ``nan_count`` is the number of
@@ -101,7 +103,9 @@ def table_profile(df: DataFrame, table_name: str, columns: Sequence[str] | None
                     *[
                         F.struct(
                             F.lit(name).alias("column_name"),
-                            (F.col(f"dc{i}") + F.coalesce(F.col(f"hn{i}"), F.lit(0))).cast("long").alias("distinct_count"),
+                            (F.col(f"dc{i}") + F.coalesce(F.col(f"hn{i}"), F.lit(0)))
+                            .cast("long")
+                            .alias("distinct_count"),
                         )
                         for i, name in batch
                     ]
@@ -213,7 +217,10 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
     tagged = F.explode(
         F.array(
             *[
-                F.struct(F.lit(c).alias("column_name"), F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))).alias("h"))
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))).alias("h"),
+                )
                 for c in columns
             ]
         )

@@ -66,7 +66,9 @@ def entity_scores(entities: DataFrame, albums: DataFrame, reviews: DataFrame, at
     return scored.select("id", *attributes, mean_score().alias("score"))
 
 
-def entity_scores_per_value(entities: DataFrame, albums: DataFrame, reviews: DataFrame, attributes: Sequence[str]) -> DataFrame:
+def entity_scores_per_value(
+    entities: DataFrame, albums: DataFrame, reviews: DataFrame, attributes: Sequence[str]
+) -> DataFrame:
     """One row per entity and distinct review score: the literal grouping by (id, name, score).
 
     Each group's mean is its own score, rounded half up to 2 decimals (NULL and NaN

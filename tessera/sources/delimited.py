@@ -128,13 +128,17 @@ def split_lines(lines: DataFrame, line_col: str, schema: StructType, sep: str =
     )
 
 
-def parse_lines(lines: DataFrame, line_col: str, schema: StructType, keep: tuple[str, ...] = (), sep: str = "\t") -> DataFrame:
+def parse_lines(
+    lines: DataFrame, line_col: str, schema: StructType, keep: tuple[str, ...] = (), sep: str = "\t"
+) -> DataFrame:
     """Typed rows of the well-formed lines; malformed and empty lines are dropped."""
     checked = split_lines(lines, line_col, schema, sep)
     return checked.where("well_formed").select(*keep, *[f.name for f in schema.fields])
 
 
-def malformed_lines(lines: DataFrame, line_col: str, schema: StructType, keep: tuple[str, ...] = (), sep: str = "\t") -> DataFrame:
+def malformed_lines(
+    lines: DataFrame, line_col: str, schema: StructType, keep: tuple[str, ...] = (), sep: str = "\t"
+) -> DataFrame:
     """The non-empty lines that are not well formed, as given."""
     checked = split_lines(lines, line_col, schema, sep)
     return checked.where(~F.col("empty") & ~F.col("well_formed")).select(*keep, line_col)
