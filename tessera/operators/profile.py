@@ -24,11 +24,13 @@ from pyspark.sql.types import (
     StringType,
 )
 
+from tessera.functions.moments import stddev_whole
 from tessera.functions.text import shorten
 from tessera.operators.ranking import rank_all
 
 _NUMERIC = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 _FLOATING = (FloatType, DoubleType)
+_WHOLE_NUMBERS = (ByteType, ShortType, IntegerType, LongType)
 
 PROFILE_COLUMNS = (
     "table_name", "column_name", "rows", "non_null", "null_count", "nan_count",
@@ -68,9 +70,10 @@ def table_profile(
         else:
             stats.append(F.lit(None).cast("long").alias(f"nan{i}"))
             value = c.cast("double") if isinstance(dtype, _NUMERIC) else F.lit(None).cast("double")
+        spread = stddev_whole(c) if isinstance(dtype, _WHOLE_NUMBERS) else F.stddev_samp(value)
         stats += [
             F.avg(value).alias(f"mean{i}"),
-            F.stddev_samp(value).alias(f"sd{i}"),
+            spread.alias(f"sd{i}"),
             F.min(value).alias(f"min{i}"),
             F.max(value).alias(f"max{i}"),
         ]

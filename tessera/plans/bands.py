@@ -274,6 +274,12 @@ def band_csv_load(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 
 # DuckDB statements over the same tables, used as independent checks of the jobs above.
+# Sample standard deviation of whole numbers from exact sums: one rounding before sqrt.
+_STDDEV_WHOLE = (
+    "CASE WHEN COUNT({c}) > 1 THEN sqrt(CAST(COUNT({c}) * SUM(CAST({c} AS HUGEINT) * {c}) - SUM({c}) * SUM({c}) AS DOUBLE)"
+    " / CAST(COUNT({c}) * (COUNT({c}) - 1) AS DOUBLE)) END"
+)
+
 
 def _profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
     parts = []
@@ -285,11 +291,12 @@ def _profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
             value, nan = f"CAST({c} AS DOUBLE)", "CAST(NULL AS BIGINT)"
         else:
             value, nan = "CAST(NULL AS DOUBLE)", "CAST(NULL AS BIGINT)"
+        spread = _STDDEV_WHOLE.format(c=c) if kind == "num" else f"STDDEV_SAMP({value})"
         parts.append(
             f"""SELECT '{table}' AS table_name, '{c}' AS column_name, COUNT(*) AS rows,
        COUNT({c}) AS non_null, COUNT(*) - COUNT({c}) AS null_count, {nan} AS nan_count,
        COUNT(DISTINCT {c}) + MAX(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS distinct_count,
-       AVG({value}) AS mean, STDDEV_SAMP({value}) AS stddev, MIN({value}) AS min, MAX({value}) AS max
+       AVG({value}) AS mean, {spread} AS stddev, MIN({value}) AS min, MAX({value}) AS max
 FROM {table}"""
         )
     return "\nUNION ALL\n".join(parts)

@@ -372,3 +372,19 @@ def test_declared_schema_turns_unparseable_fields_into_nulls(spark, tmp_path):
     got = sorted(tuple(r) for r in read_declared(spark, path, ALBUMS).collect())
     assert got == [(1, 10, "Demo", 1999), (2, None, "Live", None), (3, None, "Split", 2001)]
     assert read_declared(spark, path, ALBUMS).schema == ALBUMS
+
+
+def test_whole_number_stddev_is_exact_and_falls_back_on_overflow(spark):
+    import statistics
+
+    from tessera.functions.moments import stddev_whole
+
+    values = [random.Random(5).randint(-10**9, 10**9) for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "x long").repartition(7)
+    got = df.agg(stddev_whole(F.col("x"))).first()[0]
+    assert got == pytest.approx(statistics.stdev(values), rel=1e-15)
+    single = spark.createDataFrame([(4,), (None,)], "x long")
+    assert single.agg(stddev_whole(F.col("x"))).first()[0] is None
+    huge = spark.createDataFrame([(9 * 10**18,), (-9 * 10**18,), (9 * 10**18,)], "x long")
+    fallback = huge.agg(stddev_whole(F.col("x")), F.stddev_samp("x")).first()
+    assert fallback[0] == fallback[1]
