@@ -35,3 +35,15 @@ def test_parsed_quarantined_and_empty_lines_partition_the_file(spark, request, f
     everything = {r[0] for r in lines.select("line_id").collect()}
     assert not (parsed & quarantined) and not (parsed & empty) and not (quarantined & empty)
     assert parsed | quarantined | empty == everything
+
+
+def test_words_report_is_written_in_rank_order(spark, sf001, tmp_path):
+    import glob
+
+    target = str(tmp_path / "report")
+    rows = titles.title_words_report(spark, sf001, target).orderBy("rank").collect()
+    written = []
+    for part in sorted(glob.glob(f"{target}/part-*")):
+        written += open(part, encoding="utf-8").read().splitlines()
+    assert written == [r["line"] for r in rows]
+    assert len(written) == 10 and all(line.startswith("[") and "] ==> " in line for line in written)
