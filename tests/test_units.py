@@ -388,3 +388,26 @@ def test_whole_number_stddev_is_exact_and_falls_back_on_overflow(spark):
     huge = spark.createDataFrame([(9 * 10**18,), (-9 * 10**18,), (9 * 10**18,)], "x long")
     fallback = huge.agg(stddev_whole(F.col("x")), F.stddev_samp("x")).first()
     assert fallback[0] == fallback[1]
+
+
+def test_import_all_lands_and_audits_empty_and_full_tables(spark, tmp_path):
+    import uuid
+
+    from tessera.sources import jdbc
+    from tessera.sources.delimited import IMPORT_TEXT_CSV
+    from tessera.sources.tables import MOVIES, OCCUPATIONS
+
+    # An embedded, in-memory database private to this test's JVM, with made-up rows.
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    users = spark.createDataFrame([(i, f"user {i}") for i in range(1, 943)] + [(943, "Пётр")], OCCUPATIONS)
+    jdbc.write_table(users, url, "occupations", props, varchar_text=False)
+    jdbc.write_table(spark.createDataFrame([], MOVIES), url, "movies", props, varchar_text=False)
+    run, landed = jdbc.import_all(spark, url, str(tmp_path / "warehouse"), props, {"occupations": OCCUPATIONS, "movies": MOVIES},
+                                  fmt=IMPORT_TEXT_CSV)
+    assert landed == {"movies": 0, "occupations": 943}
+    audit = {r["dataset"]: r for r in jdbc.audit(spark, run, ["movies", "occupations"], IMPORT_TEXT_CSV).collect()}
+    assert (audit["movies"]["rows"], audit["movies"]["bytes"]) == (0, 0)
+    assert audit["occupations"]["rows"] == 943 and audit["occupations"]["bytes"] > 0
+    back = read_delimited(spark, f"{run}/occupations", OCCUPATIONS, IMPORT_TEXT_CSV)
+    assert back.where("name = 'Пётр'").count() == 1
