@@ -411,3 +411,25 @@ def test_import_all_lands_and_audits_empty_and_full_tables(spark, tmp_path):
     assert audit["occupations"]["rows"] == 943 and audit["occupations"]["bytes"] > 0
     back = read_delimited(spark, f"{run}/occupations", OCCUPATIONS, IMPORT_TEXT_CSV)
     assert back.where("name = 'Пётр'").count() == 1
+
+
+def test_joins_keep_columns_apart_and_same_named_bands_separate(spark, tmp_path):
+    from tessera.plans import bands as band_jobs
+    from tessera.sources.tables import ALBUMS, BAND_REVIEWS, BANDS
+
+    # Made up for the test: two different bands share a name.
+    spark.createDataFrame(
+        [(1, "Twin", "X", "Active", 1990, "Death Metal", None, None),
+         (2, "Twin", "Y", "Split-up", 1991, "Death Metal", None, None)], BANDS
+    ).write.parquet(str(tmp_path / "bands.parquet"))
+    spark.createDataFrame([(10, 1, "Demo", 1995), (11, 2, "Demo", 1996)], ALBUMS).write.parquet(
+        str(tmp_path / "albums.parquet")
+    )
+    spark.createDataFrame(
+        [(100, 10, "Great", 0.5, "text"), (101, 11, "Fine", 0.8, "text")], BAND_REVIEWS
+    ).write.parquet(str(tmp_path / "band_reviews.parquet"))
+    joined = band_jobs.album_review_join(spark, str(tmp_path))
+    assert len(set(joined.columns)) == len(joined.columns)
+    assert {"album_title", "review_title", "album_id", "review_id"} <= set(joined.columns)
+    scores = sorted((r["id"], r["name"], r["score"]) for r in band_jobs.band_scores(spark, str(tmp_path)).collect())
+    assert scores == [(1, "Twin", 0.5), (2, "Twin", 0.8)]
