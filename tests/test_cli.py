@@ -13,3 +13,11 @@ def test_cli_lists_jobs(capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
     assert "band_scores" in listed and "title_top_words" in listed
+
+
+def test_cli_writes_csv_with_a_header(spark, sf001, tmp_path):
+    out = str(tmp_path / "top")
+    assert main(["title_top_words", sf001, out, "--format", "csv"]) == 0
+    back = spark.read.option("header", "true").csv(out)
+    assert back.columns == ["rank", "word", "count"]
+    assert back.count() <= 10
