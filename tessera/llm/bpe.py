@@ -32,7 +32,7 @@ _FIND_USUAL = re.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s
 _SHIFT = 24
 _NONE = 1 << 60
 # Pieces up to this length are remembered with their ids, up to so many of them.
-_MEMO_CHARS, _MEMO_SIZE = 48, 400_000
+_MEMO_CHARS, _MEMO_SIZE = 48, 250_000
 _BLOCK_CHARS = 1 << 20
 
 

@@ -85,6 +85,7 @@ def similar_groups(entries: DataFrame, sets_of, threshold: float) -> tuple[DataF
     shared = land(entries.join(sizes, "bucket"), "entries")
     # The item that meets most others leads first: it is likely the one the others stem from.
     weight = shared.groupBy("item").agg(F.sum("size").alias("weight"))
+    weight = land(weight, "weights")
     sets = land(sets_of(weight.select("item")), "sets")
     rest = shared.join(weight, "item").select("bucket", "item", "weight", F.col("item").alias("group"))
     links, groups, slots = None, None, 1

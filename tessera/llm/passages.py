@@ -108,7 +108,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     entries = entries.select(F.xxhash64("band", "value").alias("bucket"), "item")
 
     def sets_of(items: DataFrame) -> DataFrame:
-        wanted = contents.join(items, contents["content"] == items["item"], "left_semi").groupBy("first").agg(F.collect_list("content").alias("wanted"))
+        held = contents.join(items, contents["content"] == items["item"], "left_semi")
+        wanted = land(held.groupBy("first").agg(F.collect_list("content").alias("wanted")), "wanted")
         return _sentence_sets(docs.join(wanted, docs[key] == wanted["first"]), key, text).dropDuplicates(["item"])
 
     _, classes = similar_groups(entries, sets_of, threshold)
