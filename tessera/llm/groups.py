@@ -2,7 +2,9 @@
 
 Buckets may be large: no pair within one is listed wholesale. In every round, a few leaders
 of each bucket are compared with the items not yet connected to them; items that turn out
-connected need no comparison among themselves. A round's leaders have met everyone left, so
+connected need no comparison among themselves. Only items that stay unlike all leaders
+meet more of them, so large buckets of dissimilar items should be rare: band accordingly. A
+round's leaders have met everyone left, so
 they drop out, and the search ends when every bucket holds a single group or item: by then
 no similar pair with a common bucket is left unconnected.
 """
@@ -18,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tessera.session import fresh_folder
 
-# Leaders of a bucket in each round after the first, which has one.
-LEADERS = 16
+# How many times more leaders each round has than the one before; the first has one a bucket.
+MORE_LEADERS = 16
 
 
 def land(df: DataFrame, purpose: str) -> DataFrame:
@@ -42,7 +44,7 @@ def components(links: DataFrame) -> DataFrame:
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         # Larger neighbours first, then the smaller ones and the item itself.
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        large = land(large.unionByName(least.where("least < a").select("a", F.col("least").alias("b"))).distinct(), "links")
+        large = large.unionByName(least.where("least < a").select("a", F.col("least").alias("b"))).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b"))
         links = land(small.where("a <> b").distinct(), "links")
@@ -104,4 +106,4 @@ def similar_groups(entries: DataFrame, sets_of, threshold: float) -> tuple[DataF
         rest = land(left.join(open_ones, "bucket").select("bucket", "item", "weight", "group"), "entries")
         if rest.isEmpty():
             return links, groups
-        slots = LEADERS
+        slots *= MORE_LEADERS

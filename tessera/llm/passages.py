@@ -20,9 +20,9 @@ from tessera.llm.arrays import Texts, groups as text_groups, mix
 from tessera.llm.groups import land, similar_groups
 
 SHINGLE, THRESHOLD = 5, 0.8
-# One shingle a band: sentences at the threshold share a band with probability 0.96, equal
-# ones always, and a passage has several sentences.
-BANDS = 2
+# 3 bands of 2: sentences at the threshold share one with probability 0.95, equal ones
+# always, and a passage has several sentences.
+BANDS, ROWS = 3, 2
 SENTENCES = "number long, start long, length long, n_words long, content long, bands array<long>"
 _ENDS = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
 
@@ -67,7 +67,8 @@ def index_sentences(docs: DataFrame, key: str, text: str) -> DataFrame:
                 if not len(rows):
                     continue
                 chars = np.concatenate([[0], np.cumsum(texts.characters())])
-                bands = np.stack([np.minimum.reduceat(mix(shingles + np.uint64(b + 1)), places) for b in range(BANDS)], axis=1)
+                signs = [np.minimum.reduceat(mix(shingles + np.uint64(i + 1)), places) for i in range(BANDS * ROWS)]
+                bands = np.stack([sum(mix(s + np.uint64(i)) for i, s in enumerate(signs[b * ROWS:(b + 1) * ROWS])) for b in range(BANDS)], axis=1)
                 bands = pa.ListArray.from_arrays(pa.array(np.arange(0, BANDS * len(rows) + 1, BANDS, dtype=np.int32)), pa.array(bands.astype(np.int64).ravel()))
                 fields = [number, chars[low] - chars[texts.offsets[rows]], chars[high] - chars[low], n_words, content.astype(np.int64)]
                 yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(rows)), *map(pa.array, fields), bands],
