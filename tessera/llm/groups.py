@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from tessera.session import fresh_folder
 
-# How many times more leaders each round has than the one before; the first has one a bucket.
-MORE_LEADERS = 16
+# Leaders of a bucket in each round. One a round while groups still grow together, then ever
+# more for what is left, which is mostly unlike.
+FIRST_ROUNDS, MORE_LEADERS = 4, 4
 
 
 def land(df: DataFrame, purpose: str) -> DataFrame:
@@ -90,7 +91,7 @@ def similar_groups(entries: DataFrame, sets_of, threshold: float) -> tuple[DataF
     weight = land(weight, "weights")
     sets = land(sets_of(weight.select("item")), "sets")
     rest = shared.join(weight, "item").select("bucket", "item", "weight", F.col("item").alias("group"))
-    links, groups, slots = None, None, 1
+    links, groups, slots, done = None, None, 1, 0
     while True:
         slot = F.pmod(F.xxhash64("item"), F.lit(slots))
         leaders = rest.groupBy("bucket", slot.alias("slot")).agg(F.max(F.struct("weight", "item", "group")).alias("leader")).select("bucket", "leader")
@@ -106,4 +107,5 @@ def similar_groups(entries: DataFrame, sets_of, threshold: float) -> tuple[DataF
         rest = land(left.join(open_ones, "bucket").select("bucket", "item", "weight", "group"), "entries")
         if rest.isEmpty():
             return links, groups
-        slots *= MORE_LEADERS
+        done += 1
+        slots *= MORE_LEADERS if done >= FIRST_ROUNDS else 1
