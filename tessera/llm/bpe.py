@@ -13,7 +13,7 @@ import codecs
 import json
 import re
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -185,6 +185,12 @@ class Transducer(dict):
         return [b"".join(map(self.__getitem__, pieces)) for pieces in cut]
 
 
+@lru_cache(maxsize=2)
+def load(path: str) -> Transducer:
+    """The encoder of a file; a worker process keeps it, with what it remembers, for its next task."""
+    return Transducer(path)
+
+
 def blocks(text: str, size: int = _BLOCK_CHARS) -> Iterator[str]:
     """Cut a very long text before single spaces between words, where pieces always part."""
     at = 0
@@ -226,7 +232,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", keep: list[str]
     text. `keep` names the columns to return beside them (default: all).
     """
     def make():
-        encoder = Transducer(tokenizer)
+        encoder = load(tokenizer)
 
         def compute(texts: pa.Array):
             ids = encoder.encode(texts.to_pylist())
@@ -249,7 +255,7 @@ def _with_decoded(encoded: DataFrame):
 
 
 def _decode(tokenizer: str, ids: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bytes_of = Transducer(tokenizer).bytes_of
+    bytes_of = load(tokenizer).bytes_of
     for batch in batches:
         texts = []
         for packed in batch.column(ids).to_pylist():

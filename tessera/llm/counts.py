@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tessera.llm.bpe import Transducer
+from tessera.llm.bpe import Transducer, load
 
 LEAF_CHARS = 96
 # Before a single space between two words a piece always ends, whatever stands further off.
@@ -108,7 +108,7 @@ def recount(docs: DataFrame, tokenizer: str, text: str = "text", edits: str = "e
         return before, tree.tokens, len(tree.text), tree.encoded_chars - encoded
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Transducer(tokenizer)
+        encoder = load(tokenizer)
         for batch in batches:
             rows = [follow(t, e, encoder) for t, e in zip(batch.column(text).to_pylist(), batch.column(edits).to_pylist())]
             columns = [pa.array([r[i] for r in rows], pa.int64()) for i in range(4)]

@@ -41,7 +41,7 @@ def _throw(sets, elements, weights, until, n_sets, size) -> tuple[np.ndarray, np
     # Regions [0, 1), [1, 2), [2, 4), ...: sets that weigh an element differently share darts.
     low, high = 0.0, 1.0
     while len(sets):
-        width, state = high - low, mix(elements + np.uint64((int(low) + 1) * int(_STEP) % 2**64))
+        width, state = high - low, mix(mix(elements) + np.uint64((int(low) + 1) * int(_STEP) % 2**64))
         at, time = np.arange(len(sets)), np.zeros(len(sets))
         while len(at):
             state = mix(state + _STEP)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.arrays import Texts, Words, map_texts, mix
+from tessera.llm.arrays import Texts, Words, groups, map_texts, mix
 
 DIMENSIONS, NEIGHBOURS = 64, 2
 # Words and shapes share a table of vectors by hash; its size bounds the model.
@@ -39,7 +39,7 @@ def _rows_of(texts: Texts, words: Words) -> np.ndarray:
 def _index_vectors() -> np.ndarray:
     """A fixed sparse vector of -1, 0 and 1 for each row of the table."""
     random = np.random.default_rng(7)
-    return random.choice([-1, 0, 1], (WORD_ROWS + SHAPE_ROWS, DIMENSIONS), p=[0.05, 0.9, 0.05]).astype(np.float32)
+    return random.choice(np.array([-1, 0, 1], np.float32), (WORD_ROWS + SHAPE_ROWS, DIMENSIONS), p=[0.05, 0.9, 0.05])
 
 
 def _mean(values: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -83,11 +83,15 @@ def _first(keys: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     return np.bincount(rows[distinct], minlength=n)
 
 
-def train(texts: Texts, labels: np.ndarray, hidden: int = 24, rounds: int = 400, rate: float = 0.01) -> Model:
-    """Fit word vectors, network and temperature on labelled texts, the last part held back."""
-    total = _word_contexts(texts)
+def train(parts: list[Texts], labels: np.ndarray, hidden: int = 24, rounds: int = 400, rate: float = 0.01) -> Model:
+    """Fit word vectors, network and temperature on labelled texts, given in parts of bounded size.
+
+    Every fifth text is held back from the network and used for the temperature.
+    """
+    index = _index_vectors()
+    total = sum(_word_contexts(texts, index) for texts in parts)
     vectors = total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-6)
-    inputs = features(texts, vectors)
+    inputs = np.concatenate([features(texts, vectors) for texts in parts])
     centre, spread = inputs.mean(0), inputs.std(0) + 1e-3
     inputs, labels = (inputs - centre) / spread, labels.astype(np.float32)
     learn = np.arange(len(labels)) % 5 != 0 if len(labels) >= 50 else np.ones(len(labels), bool)
@@ -99,9 +103,9 @@ def train(texts: Texts, labels: np.ndarray, hidden: int = 24, rounds: int = 400,
     return Model(vectors, centre, spread, layers, min(np.geomspace(0.5, 10, 60), key=loss))
 
 
-def _word_contexts(texts: Texts, block: int = 1 << 17) -> np.ndarray:
+def _word_contexts(texts: Texts, index: np.ndarray, block: int = 1 << 16) -> np.ndarray:
     """Sum, for every row of the table, of the index vectors found around its words."""
-    words, index = texts.words(), _index_vectors()
+    words = texts.words()
     rows = _rows_of(texts, words)
     total = np.zeros((WORD_ROWS + SHAPE_ROWS, DIMENSIONS), np.float32)
     for at in range(0, len(words), block):
@@ -159,7 +163,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", key: str = "
     rows = docs.select(key, text).join(F.broadcast(drawn), key).orderBy(F.xxhash64(key), key, label, text).toArrow()
     if not rows.num_rows:
         return None
-    return train(Texts.of(rows.column(text).combine_chunks()), rows.column(label).to_numpy())
+    parts = [Texts.of(part.column(text)) for batch in rows.to_batches() for part in groups(batch, text)]
+    return train(parts, rows.column(label).to_numpy())
 
 
 def score(docs: DataFrame, model: Model | None, text: str = "text", keep: list[str] | None = None) -> DataFrame:
