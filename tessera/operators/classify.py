@@ -79,7 +79,7 @@ def fit_forest(
 
     The label and the `categorical` features are numbered by falling frequency, the
     features assembled into a vector, a forest of `trees` trees fitted (Spark's defaults
-    otherwise: depth 5, 32 bins, Gini impurity), and predictions mapped back to label
+    otherwise: depth 5, Gini impurity, and 32 bins unless a category has more values), and predictions mapped back to label
     strings in `prediction_col`. The training rows are persisted during the fit.
     """
     if label in features or label in categorical:
@@ -91,6 +91,8 @@ def fit_forest(
         ).fit(train)
         stages = [label_model]
         inputs = list(features)
+        # A category needs a bin for each of its values, and one for unseen values.
+        sizes = [0, *(train.select(c).distinct().count() + 1 for c in categorical)]
         for c in categorical:
             stages.append(
                 StringIndexer(
@@ -101,7 +103,7 @@ def fit_forest(
         stages.append(VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="skip"))
         stages.append(
             RandomForestClassifier(
-                labelCol="_label", featuresCol="_features", numTrees=trees, seed=seed,
+                labelCol="_label", featuresCol="_features", numTrees=trees, seed=seed, maxBins=max(32, *sizes),
                 predictionCol="_prediction", rawPredictionCol="_raw", probabilityCol="_probability",
             )
         )

@@ -45,8 +45,9 @@ def with_shares(totals: DataFrame, digits: int = 2, leading: Sequence[str] = ())
     The share is NULL, not an error, when the total is 0 or NULL. `leading` columns
     (such as a measure name) are kept in front.
     """
-    pct_a = ratio(F.col("period_a") * 100, F.col("total"), digits)
-    pct_b = ratio(F.col("period_b") * 100, F.col("total"), digits)
+    hundredfold = lambda c: F.col(c).cast("decimal(38,0)") * 100
+    pct_a = ratio(hundredfold("period_a"), F.col("total"), digits)
+    pct_b = ratio(hundredfold("period_b"), F.col("total"), digits)
     return totals.select(
         *leading,
         "period_a",

@@ -147,54 +147,18 @@ def ranked_value_counts(df: DataFrame, column: str) -> DataFrame:
     return rank_all(counts, [F.col("count").desc(), F.col(column).asc_nulls_last()])
 
 
-def crosstab_long(df: DataFrame, row: str, col: str, count_col: str = "count", max_values: int = 10000) -> DataFrame:
+def crosstab_long(df: DataFrame, row: str, col: str, count_col: str = "count") -> DataFrame:
     """Zero-filled contingency table of `row` against `col`, in long form.
 
     One row for every pair of an observed `row` value and an observed `col` value,
     NULL being a value on each side, with the number of rows holding the pair (0 when
-    none does). The counts are pivoted on the distinct `col` values, zero-filled and
-    unpivoted again, which is how Spark builds a contingency table; no join of the two
-    value sets is made. At most `max_values` distinct `col` values are accepted; their
-    list is the only thing gathered on the driver.
+    none does). Pairs are counted first; the zeros come from giving every `row` value all
+    `col` values, which a scalar subquery gathers from the counts, and adding both up.
     """
-    values = [r[0] for r in df.select(col).distinct().limit(max_values + 1).collect()]
-    if len(values) > max_values:
-        raise ValueError(f"{col} has more than {max_values} distinct values")
-    values.sort(key=lambda v: (v is None, v))
-    if not values:
-        return df.sparkSession.createDataFrame([], df.select(row, col).schema.add(count_col, "long"))
-    keyed = df.select(row, _slot_of(df, col, values).alias("_slot"))
-    wide = keyed.groupBy(row).pivot("_slot", list(range(len(values)))).agg(F.count(F.lit(1)))
-    cells = F.array(
-        *[
-            F.struct(F.lit(i).alias("_slot"), F.coalesce(F.col(f"`{i}`"), F.lit(0)).cast("long").alias(count_col))
-            for i in range(len(values))
-        ]
-    )
-    long_form = wide.select(row, F.inline(cells))
-    labels = F.array(*[F.lit(v).cast(df.schema[col].dataType) for v in values])
-    return long_form.select(row, F.get(labels, F.col("_slot")).alias(col), count_col)
-
-
-def _slot_of(df: DataFrame, col: str, values: list) -> Column:
-    """Position of `col`'s value in `values` (NULL included) as an expression.
-
-    A short list becomes a CASE expression; a long one a lookup in a literal map, with
-    NULL, which a map cannot hold as a key, given the last slot.
-    """
-    if len(values) <= 64:
-        slot = None
-        for i, v in enumerate(values):
-            test = F.col(col).isNull() if v is None else (F.col(col) == F.lit(v))
-            slot = F.when(test, F.lit(i)) if slot is None else slot.when(test, F.lit(i))
-        return slot
-    dtype = df.schema[col].dataType
-    present = [(i, v) for i, v in enumerate(values) if v is not None]
-    lookup = F.map_from_arrays(
-        F.array(*[F.lit(v).cast(dtype) for _, v in present]), F.array(*[F.lit(i) for i, _ in present])
-    )
-    null_slot = len(values) - 1 if values[-1] is None else None
-    return F.when(F.col(col).isNull(), F.lit(null_slot)).otherwise(F.element_at(lookup, F.col(col)))
+    counts = df.groupBy(row, col).agg(F.count(F.lit(1)).alias(count_col))
+    values = counts.agg(F.collect_set(F.struct(col)).alias("values")).scalar()
+    zeros = counts.select(row).distinct().select(row, F.inline(values)).withColumn(count_col, F.lit(0).cast("long"))
+    return counts.unionByName(zeros).groupBy(row, col).agg(F.sum(count_col).alias(count_col))
 
 
 def preview(df: DataFrame, order: Sequence[Column], n: int = 10, width: int = 20, keep: int = 17) -> DataFrame:

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import fresh_folder
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first k rows of `df` under `order`, numbered 1..k in `rank_col` (first column).
@@ -30,20 +32,22 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
 def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Every row of `df` numbered 1..N under `order`, without gathering rows in one task.
 
-    The rows are range-partitioned and sorted (Spark's distributed sort), numbered within
-    each sorted partition, and shifted by the number of rows in the partitions before
-    it; only one count per partition is combined in a single place. `order` must end
-    in a unique key for the numbering to be deterministic.
+    The rows are sorted once (Spark's distributed sort) and written to the shared folder
+    with their partition and their place in it, so both the offsets of the partitions and
+    the rows themselves come from the same cut of the data. Only one count per partition
+    is combined in a single place. `order` must end in a unique key for the numbering to
+    be deterministic.
     """
-    sorted_rows = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = sorted_rows.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    )
-    sizes = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    path = fresh_folder(df.sparkSession, "ranked")
+    df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
+    # The upper bits hold the partition, the lower 33 the row's place in it.
+    placed = df.sparkSession.read.parquet(path).withColumn("_part", F.shiftright("_place", 33))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset")
     )
-    ranked = local.join(offsets, "_part").withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int"))
+    place = F.col("_place").bitwiseAND((1 << 33) - 1)
+    ranked = placed.join(offsets, "_part").withColumn(rank_col, (F.col("_offset") + place + 1).cast("int"))
     return ranked.select(rank_col, *df.columns)
 
 

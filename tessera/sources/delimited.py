@@ -24,8 +24,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Anchored at the very end: "$" would also match before a final line terminator.
+_INTEGER = r"\A[+-]?[0-9]+\z"
+_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 @dataclass(frozen=True)

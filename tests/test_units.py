@@ -433,3 +433,47 @@ def test_joins_keep_columns_apart_and_same_named_bands_separate(spark, tmp_path)
     assert {"album_title", "review_title", "album_id", "review_id"} <= set(joined.columns)
     scores = sorted((r["id"], r["name"], r["score"]) for r in band_jobs.band_scores(spark, str(tmp_path)).collect())
     assert scores == [(1, "Twin", 0.5), (2, "Twin", 0.8)]
+
+
+def test_crosstab_takes_any_number_of_column_values(spark):
+    df = spark.range(10_001).select((F.col("id") % 2).alias("r"), F.col("id").alias("c"))
+    got = crosstab_long(df, "r", "c")
+    assert got.agg(F.count("*"), F.sum("count"), F.max("count")).first()[:] == (20_002, 10_001, 1)
+
+
+def test_rank_all_keeps_every_row_with_columns_outside_the_order(spark):
+    from tessera.operators.ranking import rank_all
+
+    df = spark.range(400_000).select(F.xxhash64("id").alias("key"), F.concat(F.lit("x"), "id").alias("extra"))
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            ranks = rank_all(df, [F.col("key").asc()]).agg(F.count("*"), F.countDistinct("rank"), F.max("rank")).first()
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
+        assert ranks[:] == (400_000, 400_000, 400_000)
+
+
+def test_ids_and_dates_ending_in_a_line_terminator_are_malformed(spark):
+    from tessera.sources.delimited import split_lines
+    from tessera.sources.tables import TITLE_FILE
+
+    lines = spark.createDataFrame([("1\tA\t1995-01-01",), ("1\tA\t1995-01-01\r",), ("3\n\tA\t1995-01-01",)], "line string")
+    kept = split_lines(lines, "line", TITLE_FILE)
+    assert [r["well_formed"] for r in kept.orderBy("line").collect()] == [True, False, False]
+
+
+def test_shares_of_very_large_sums(spark):
+    from tessera.operators.periods import with_shares
+
+    totals = spark.createDataFrame([(3 * 10**18, 10**18, 4 * 10**18)], "period_a long, period_b long, total long")
+    row = with_shares(totals).first()
+    assert (float(row["period_a_pct"]), float(row["period_b_pct"])) == (75.0, 25.0)
+
+
+def test_forest_takes_categories_with_many_values(spark):
+    from tessera.operators.classify import fit_forest
+
+    rows = spark.range(400).select(F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("kind"), (F.col("id") % 7).cast("double").alias("x"),
+                                   F.concat(F.lit("s"), F.col("id") % 40).alias("status"))
+    assert fit_forest(rows, "kind", ["x"], categorical=["status"]).transform(rows).count() == 400
