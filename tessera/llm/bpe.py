@@ -34,6 +34,8 @@ _NONE = 1 << 60
 # Pieces up to this length are remembered with their ids, up to so many of them.
 _MEMO_CHARS, _MEMO_SIZE = 48, 250_000
 _BLOCK_CHARS = 1 << 20
+# Fewer new pieces than this are encoded one by one, which is quicker then.
+_FEW = 100
 
 
 class Transducer(dict):
@@ -91,6 +93,9 @@ class Transducer(dict):
         new = [p for p in dict.fromkeys(pieces) if p not in self and len(p) <= _MEMO_CHARS and p not in self.added]
         if len(self) + len(new) > _MEMO_SIZE:
             self.clear()
+        if len(new) < _FEW:
+            self.update({p: self[p] for p in new})
+            return
         for at in range(0, len(new), _MEMO_SIZE // 8):
             some = new[at:at + _MEMO_SIZE // 8]
             self.update(zip(some, self._merge_all([p.encode() for p in some])))

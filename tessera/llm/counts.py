@@ -8,12 +8,14 @@ leaves it touches, plus the neighbours whose edge it could move, and updates the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tessera.llm.arrays import groups
 from tessera.llm.bpe import Transducer, load
 
 LEAF_CHARS = 96
@@ -109,7 +111,9 @@ def recount(docs: DataFrame, tokenizer: str, text: str = "text", edits: str = "e
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load(tokenizer)
-        for batch in batches:
+        for batch in (part for whole in batches for part in groups(whole, text)):
+            # New words are encoded quickest side by side; the trees then look them up.
+            encoder.learn(chain.from_iterable(encoder.pieces(t or "") for t in batch.column(text).to_pylist()))
             rows = [follow(t, e, encoder) for t, e in zip(batch.column(text).to_pylist(), batch.column(edits).to_pylist())]
             columns = [pa.array([r[i] for r in rows], pa.int64()) for i in range(4)]
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), *columns], names=[*(f.name for f in kept), *added.names])
