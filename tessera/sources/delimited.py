@@ -11,6 +11,7 @@ field against its declared type, and keep a well-formed flag. Unlike the CSV rea
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,8 @@ from pyspark.sql.types import (
 # Anchored at the very end: "$" would also match before a final line terminator.
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# A Unicode noncharacter, reserved for uses like this one.
+NO_TEXT = "\uffff"
 
 
 @dataclass(frozen=True)
@@ -41,10 +44,10 @@ class TextFormat:
     date_format: str = "yyyy-MM-dd"
     encoding: str = "UTF-8"
     multi_line: bool = False
-    null_value: str = ""
     extra: dict = field(default_factory=dict)
 
-    def options(self) -> dict[str, str]:
+    def options(self, writing: bool = False) -> dict[str, str]:
+        """Options for Spark's reader and catalog tables, or for its writer."""
         opts = {
             "sep": self.sep,
             "header": str(self.header).lower(),
@@ -55,7 +58,9 @@ class TextFormat:
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
             "mode": "PERMISSIVE",
-            "nullValue": self.null_value,
+            # NULL is an empty field in the file and an empty text is "". The reader tells
+            # them apart as long as it names NULL by something no text holds.
+            "nullValue": "" if writing else NO_TEXT,
         }
         # An empty quote character turns quoting off altogether.
         opts["quote"] = self.quote if self.quote is not None else ""
@@ -65,22 +70,38 @@ class TextFormat:
         return opts
 
 
-# Headerless comma-separated text with quoting where needed, NULL as an empty field:
-# the layout of an import of numeric and timestamp columns.
+# Headerless comma-separated text with quoting where needed: the layout of an import of
+# numeric and timestamp columns.
 IMPORT_CSV = TextFormat(sep=",")
-# The same for tables with text columns: NULL is written as \N, so that an empty
-# string (written "") and NULL stay apart.
-IMPORT_TEXT_CSV = TextFormat(sep=",", null_value="\\N")
-# Comma-separated text with a header line, quotes doubled, multi-line quoted fields
-# and NULL as \N.
-HEADER_CSV = TextFormat(sep=",", header=True, multi_line=True, null_value="\\N", extra={"escape": '"'})
+# Text fields may hold line breaks: quotes are doubled and records end in a line feed only.
+# Such a file is read by one task, so datasets are as parallel as they have files.
+_ANY_TEXT = {"multi_line": True, "line_sep": "\n", "extra": {"escape": '"'}}
+# The layout of an import of tables with text columns.
+IMPORT_TEXT_CSV = TextFormat(sep=",", **_ANY_TEXT)
+IMPORT_TEXT_TSV = TextFormat(sep="\t", **_ANY_TEXT)
+HEADER_CSV = TextFormat(sep=",", header=True, **_ANY_TEXT)
 # Headerless, unquoted comma-separated records separated by a bare carriage return.
 CR_RECORDS = TextFormat(sep=",", quote=None, line_sep="\r")
 
 
 def write_delimited(df: DataFrame, path: str, fmt: TextFormat = IMPORT_CSV) -> None:
-    """Write `df` as delimited part files plus a success marker into a new folder `path`."""
-    df.write.mode("errorifexists").options(**fmt.options()).csv(path)
+    """Write `df` as delimited part files plus a success marker into a new folder `path`.
+
+    An unquoted format cannot hold a text with its separators; such a text is an error.
+    """
+    if fmt.quote is None:
+        broken = "[" + re.escape(fmt.sep + (fmt.line_sep or "\r\n")) + "]"
+        message = F.lit("a text holds a separator, which an unquoted file cannot keep")
+        df = df.select([
+            F.when(F.col(f.name).rlike(broken), F.raise_error(message)).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType) else F.col(f.name)
+            for f in df.schema.fields
+        ])
+    options = fmt.options(writing=True)
+    if len(df.columns) == 1:
+        # A lone empty field would be a blank line, which readers skip.
+        options["nullValue"] = NO_TEXT
+    df.write.mode("errorifexists").options(**options).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, fmt: TextFormat = IMPORT_CSV) -> DataFrame:

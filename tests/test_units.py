@@ -246,8 +246,8 @@ def test_reconcile_counts_a_missing_landing_as_zero(spark, tmp_path):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     movies = spark.createDataFrame([(1, "Ωmega", datetime.date(2000, 1, 1)), (2, None, None)], "id long, title string, release_date date")
-    jdbc.write_table(movies, url, "movies", props, varchar_text=False)
-    jdbc.write_table(movies.limit(0), url, "movie_users_empty", props, varchar_text=False)
+    jdbc.write_table(movies, url, "movies", props)
+    jdbc.write_table(movies.limit(0), url, "movie_users_empty", props)
     got = ingest.reconcile(spark, url, props, str(tmp_path / "nothing"), ["movies"]).collect()
     assert [tuple(r) for r in got] == [("movies", 2, 0, False)]
     back = ingest.movies_import(spark, url, props, str(tmp_path / "landing"))
@@ -265,7 +265,7 @@ def test_empty_table_import_lands_a_marker_and_no_rows(spark, tmp_path):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     empty = spark.createDataFrame([], MOVIES)
-    jdbc.write_table(empty, url, "movies", props, varchar_text=False)
+    jdbc.write_table(empty, url, "movies", props)
     folder = str(tmp_path / "movies")
     assert jdbc.import_table(spark, url, "movies", folder, props, MOVIES, split_by="id") == 0
     names = os.listdir(folder)
@@ -317,7 +317,7 @@ def test_keyed_table_takes_the_latest_batch_and_ignores_replays(spark, tmp_path)
     second = spark.createDataFrame([(2, 25), (3, 30)], "k long, v long")
     upsert_batch(second, target, 1)
     upsert_batch(second, target, 1)  # the same micro-batch replayed after a failure
-    got = sorted(tuple(r) for r in read_current(spark, target, ["k"]).collect())
+    got = sorted(tuple(r) for r in read_current(spark, target, ["k"], "k bigint, v bigint").collect())
     assert got == [(1, 10), (2, 25), (3, 30)]
 
 
@@ -330,12 +330,12 @@ def test_text_columns_get_varchar_sized_to_the_data(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     names = spark.createDataFrame([(1, "writer"), (2, "Ωmega engineer")], "id long, name string")
-    assert jdbc.text_column_types(names) == "`name` VARCHAR(14)"
+    assert jdbc.text_column_types(names) == {"name": "VARCHAR(14)"}
     jdbc.write_table(names, url, "occupations", props)
     too_long = spark.createDataFrame([(3, "x" * 15)], "id long, name string")
     with pytest.raises(Exception):
-        too_long.write.mode("append").jdbc(url, "occupations", properties=props)
-    back = spark.read.jdbc(url, "occupations", properties=props)
+        too_long.write.mode("append").jdbc(url, jdbc.quote(url, "occupations"), properties=props)
+    back = jdbc.read_table(spark, url, "occupations", props)
     assert sorted(back.collect()) == sorted(names.collect())
 
 
@@ -401,8 +401,8 @@ def test_import_all_lands_and_audits_empty_and_full_tables(spark, tmp_path):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     users = spark.createDataFrame([(i, f"user {i}") for i in range(1, 943)] + [(943, "Пётр")], OCCUPATIONS)
-    jdbc.write_table(users, url, "occupations", props, varchar_text=False)
-    jdbc.write_table(spark.createDataFrame([], MOVIES), url, "movies", props, varchar_text=False)
+    jdbc.write_table(users, url, "occupations", props)
+    jdbc.write_table(spark.createDataFrame([], MOVIES), url, "movies", props)
     run, landed = jdbc.import_all(spark, url, str(tmp_path / "warehouse"), props, {"occupations": OCCUPATIONS, "movies": MOVIES},
                                   fmt=IMPORT_TEXT_CSV)
     assert landed == {"movies": 0, "occupations": 943}
@@ -477,3 +477,53 @@ def test_forest_takes_categories_with_many_values(spark):
     rows = spark.range(400).select(F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("kind"), (F.col("id") % 7).cast("double").alias("x"),
                                    F.concat(F.lit("s"), F.col("id") % 40).alias("status"))
     assert fit_forest(rows, "kind", ["x"], categorical=["status"]).transform(rows).count() == 400
+
+
+# Made up for the test: texts that break careless delimited files.
+ODD_TEXTS = [None, "", "\\N", "a\nb", "a\r\nb", "\r", "x\r", 'q"uo"te', '"', '""', " lead", "trail \t", ",", "\t", "\\", '\\"', "漢é", "null"]
+
+
+@pytest.mark.parametrize("name", ["IMPORT_TEXT_CSV", "IMPORT_TEXT_TSV", "HEADER_CSV"])
+def test_any_text_survives_a_landing(spark, tmp_path, name):
+    from tessera.sources import delimited
+
+    rows = spark.createDataFrame([(i, text, text) for i, text in enumerate(ODD_TEXTS)], "id long, a string, b string")
+    fmt, folder = getattr(delimited, name), str(tmp_path / "texts")
+    delimited.write_delimited(rows, folder, fmt)
+    back = delimited.read_delimited(spark, folder, rows.schema, fmt)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_an_unquoted_file_refuses_texts_with_separators(spark, tmp_path):
+    from tessera.sources.delimited import CR_RECORDS, write_delimited
+
+    for i, text in enumerate(["Air, Land", "Air\rLand"]):
+        with pytest.raises(Exception, match="separator"):
+            write_delimited(spark.createDataFrame([(text, 1)], "name string, n int"), str(tmp_path / str(i)), CR_RECORDS)
+
+
+def test_sql_fits_the_database():
+    from tessera.sources import jdbc
+
+    mysql, postgres, derby = "jdbc:mysql://host/movies", "jdbc:postgresql://host/movies", "jdbc:derby:memory:movies"
+    assert jdbc.quote(mysql, "a`b") == "`a``b`"
+    assert jdbc.quote(postgres, 'a"b') == jdbc.quote(derby, 'a"b') == '"a""b"'
+    assert "DATABASE()" in jdbc.TABLE_LISTINGS[jdbc._dialect(mysql)]
+    assert "CURRENT_SCHEMA" in jdbc.TABLE_LISTINGS[jdbc._dialect(postgres)]
+    assert "CURRENT SCHEMA" in jdbc.TABLE_LISTINGS[jdbc._dialect(derby)]
+    assert jdbc.connection(mysql, {"user": "u"}) == {"user": "u", "zeroDateTimeBehavior": "CONVERT_TO_NULL"}
+    assert jdbc.connection(derby, {"user": "u"}) == {"user": "u"}
+
+
+def test_key_bounds_are_asked_in_the_databases_own_quotes(monkeypatch):
+    from tessera.sources import jdbc
+
+    asked = []
+
+    class Answer:
+        def first(self):
+            return (3, 9)
+
+    monkeypatch.setattr(jdbc, "query", lambda spark, url, sql, properties: asked.append(sql) or Answer())
+    assert jdbc.key_bounds(None, "jdbc:mysql://host/movies", "ratings", "id", {}) == (3, 9)
+    assert asked == ["SELECT MIN(`id`) AS lo, MAX(`id`) AS hi FROM `ratings`"]
