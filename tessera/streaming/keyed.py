@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +22,17 @@ def upsert_batch(changed: DataFrame, target: str, batch_id: int) -> None:
     changed.withColumn(EPOCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(target)
 
 
-def read_current(spark: SparkSession, target: str, key: Sequence[str]) -> DataFrame:
-    """The current rows of the keyed table: per key, the row of the latest batch."""
-    log = spark.read.parquet(target)
+def read_current(spark: SparkSession, target: str, key: Sequence[str], schema: str) -> DataFrame:
+    """The current rows of the keyed table: per key, the row of the latest batch.
+
+    `schema` names the table's columns; before the first batch the table is empty.
+    """
+    try:
+        log = spark.read.schema(f"{schema}, {EPOCH} bigint").parquet(target)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log = spark.createDataFrame([], f"{schema}, {EPOCH} bigint")
     values = [c for c in log.columns if c not in (*key, EPOCH)]
     latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("_row"))
     return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
