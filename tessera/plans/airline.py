@@ -124,6 +124,37 @@ def top_exposure(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return top_k(df, order, k)
 
 
+def record_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(measure, carriers, correlation) between the carriers' rates in the two periods.
+
+    A rate is a count per weekly seat-km; every carrier with both counts and seat-km above 0
+    weighs the same. NULL with fewer than two carriers or when a period's rates are all equal.
+    """
+    carriers = load(spark, data_dir, "airline_safety").distinct().where("km_semanal > 0")
+    measures = {"incidents": "incidentes", "fatal_accidents": "fatales", "deaths": "muertes"}
+    rates = carriers.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("measure"), (F.col(f"{c}_85_99") / F.col("km_semanal")).alias("early"),
+                 (F.col(f"{c}_00_14") / F.col("km_semanal")).alias("late"))
+        for name, c in measures.items()
+    ]))).where("early IS NOT NULL AND late IS NOT NULL")
+    varied = (F.min("early") < F.max("early")) & (F.min("late") < F.max("late"))
+    found = rates.groupBy("measure").agg(
+        F.count("*").alias("carriers"),
+        F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("early", "late")))).alias("correlation"))
+    names = spark.createDataFrame([(name,) for name in measures], "measure string")
+    return names.join(found, "measure", "left").select(
+        "measure", F.coalesce("carriers", F.lit(0)).cast("long").alias("carriers"), "correlation")
+
+
+RECORD_CORRELATION_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{name}' AS measure, COUNT(*) AS carriers,
+CASE WHEN MIN(a) < MAX(a) AND MIN(b) < MAX(b) THEN CORR(a, b) END AS correlation
+FROM (SELECT {c}_85_99 / km_semanal AS a, {c}_00_14 / km_semanal AS b FROM (SELECT DISTINCT * FROM airline_safety)
+WHERE km_semanal > 0 AND {c}_85_99 IS NOT NULL AND {c}_00_14 IS NOT NULL)"""
+    for name, c in [("incidents", "incidentes"), ("fatal_accidents", "fatales"), ("deaths", "muertes")]
+)
+
+
 def csv_register(
     spark: SparkSession, data_dir: str, folder: str | None = None,
     database: str = "aviation", table: str = "airline_safety",

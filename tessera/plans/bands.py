@@ -7,6 +7,8 @@ more than once are copies and count once wherever reviews are counted or average
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -261,6 +263,43 @@ def review_approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFra
     return approx_distinct_counts(load(spark, data_dir, "band_reviews"))
 
 
+def band_activity_by_year(spark: SparkSession, data_dir: str, present: int = 2020) -> DataFrame:
+    """(year, active_bands, formed_bands, albums) for each year in which any of them is above 0.
+
+    A band is active in the years its spans cover: '1991', '1991-1993' or '1991-present',
+    separated by commas. A span of any other form, or one that ends first, covers none.
+    """
+    bands, albums = load(spark, data_dir, "bands"), load(spark, data_dir, "albums")
+    span = r"(?i)\A\s*([0-9]{4})(?:-([0-9]{4}|present))?\s*\z"
+
+    def years(text):
+        first, last = F.regexp_extract(text, span, 1), F.regexp_extract(text, span, 2)
+        start = first.try_cast("int")
+        end = F.when(last == "", start).when(F.lower(last) == "present", present).otherwise(last.try_cast("int"))
+        return F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<int>"))
+
+    active = bands.select(F.explode(F.array_distinct(F.flatten(F.transform(F.split("active", ","), years)))).alias("year"))
+    parts = {"active_bands": active, "formed_bands": bands.select(F.col("formed_in").alias("year")), "albums": albums.select("year")}
+    events = reduce(DataFrame.unionByName, [df.select("year", F.lit(name).alias("what")) for name, df in parts.items()])
+    return events.where(F.col("year").isNotNull()).groupBy("year").agg(
+        *[F.count_if(F.col("what") == name).alias(name) for name in parts])
+
+
+BAND_ACTIVITY_BY_YEAR_SQL = r"""
+WITH spans AS (SELECT id, TRIM(UNNEST(STRING_SPLIT(active, ',')), E' \t\n\r') AS span FROM bands),
+bounds AS (SELECT id, CAST(span[1:4] AS INT) AS first,
+                  CASE WHEN LENGTH(span) = 4 THEN CAST(span[1:4] AS INT)
+                       WHEN LOWER(span[6:]) = 'present' THEN 2020 ELSE CAST(span[6:] AS INT) END AS last
+           FROM spans WHERE REGEXP_FULL_MATCH(span, '(?i)[0-9]{4}(-([0-9]{4}|present))?')),
+a AS (SELECT year, COUNT(DISTINCT id) AS n FROM (SELECT id, UNNEST(RANGE(first, last + 1)) AS year FROM bounds) GROUP BY year),
+f AS (SELECT formed_in AS year, COUNT(*) AS n FROM bands WHERE formed_in IS NOT NULL GROUP BY 1),
+r AS (SELECT year, COUNT(*) AS n FROM albums WHERE year IS NOT NULL GROUP BY 1)
+SELECT y.year, COALESCE(a.n, 0) AS active_bands, COALESCE(f.n, 0) AS formed_bands, COALESCE(r.n, 0) AS albums
+FROM (SELECT year FROM a UNION SELECT year FROM f UNION SELECT year FROM r) y
+LEFT JOIN a ON a.year = y.year LEFT JOIN f ON f.year = y.year LEFT JOIN r ON r.year = y.year
+"""
+
+
 def band_csv_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the reviews as UTF-8 CSV with a header and read them back with the declared schema.
 

@@ -4,6 +4,7 @@ from tessera.plans import airline
 from tests.oracle import assert_matches
 
 CASES = [
+    (airline.record_correlation, airline.RECORD_CORRELATION_SQL),
     (airline.incident_totals, airline.INCIDENT_TOTALS_SQL),
     (airline.accident_totals, airline.ACCIDENT_TOTALS_SQL),
     (airline.fatality_totals, airline.FATALITY_TOTALS_SQL),

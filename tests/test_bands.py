@@ -4,6 +4,7 @@ from tessera.plans import bands
 from tests.oracle import assert_matches
 
 CASES = [
+    (bands.band_activity_by_year, bands.BAND_ACTIVITY_BY_YEAR_SQL),
     (bands.band_table_profile, bands.BAND_TABLE_PROFILE_SQL),
     (bands.band_status_counts, bands.BAND_STATUS_COUNTS_SQL),
     (bands.band_formed_status_crosstab, bands.BAND_FORMED_STATUS_CROSSTAB_SQL),
