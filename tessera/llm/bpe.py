@@ -12,7 +12,7 @@ from __future__ import annotations
 import codecs
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
 from itertools import chain
 
@@ -65,6 +65,9 @@ class Transducer(dict):
         self._table = np.fromiter(self._ranks, np.int64), np.fromiter(self._ranks.values(), np.int64)
         order = np.argsort(self._table[0])
         self._table = tuple(np.append(x[order], _NONE) for x in self._table)
+        symbols = np.array(self._symbols)
+        # Every piece starts as bytes, whose pairs are looked up directly.
+        self._byte_ranks = self._pair_ranks(np.repeat(symbols, 256), np.tile(symbols, 256))
         self._find = regex.compile(PATTERN).findall
         self._split = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")").split if self.added else None
 
@@ -90,7 +93,7 @@ class Transducer(dict):
 
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode new short pieces side by side and remember them."""
-        new = [p for p in dict.fromkeys(pieces) if p not in self and len(p) <= _MEMO_CHARS and p not in self.added]
+        new = [p for p in set(pieces).difference(self) if len(p) <= _MEMO_CHARS and p not in self.added]
         if len(self) + len(new) > _MEMO_SIZE:
             self.clear()
         if len(new) < _FEW:
@@ -134,11 +137,12 @@ class Transducer(dict):
     def _merge_all(self, pieces: list[bytes]) -> list[bytes]:
         """Packed ids of many short pieces: in each round every piece makes its next merge."""
         symbols, results = np.array(self._symbols), np.array(self._results)
-        ids = symbols[np.frombuffer(b"".join(pieces), np.uint8)]
+        units = np.frombuffer(b"".join(pieces), np.uint8)
+        ids = symbols[units]
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         done, numbers = [b""] * len(pieces), np.arange(len(pieces))
         last = np.cumsum(sizes) - 1
-        ranks = self._pair_ranks(ids, np.append(ids[1:], 0))
+        ranks = self._byte_ranks[units.astype(np.int64) << 8 | np.append(units[1:], 0)]
         ranks[last] = _NONE
         while len(numbers):
             starts = last - sizes + 1
@@ -248,6 +252,15 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", keep: list[str]
     return map_texts(docs, text, "n_tokens long, ids binary", make, keep)
 
 
+def text_ids(tokenizer: str, end: int) -> Callable[[], Callable[[pa.Array], list[bytes]]]:
+    """For other operators' tasks: turns texts into packed ids, each followed by the id `end`."""
+    def make():
+        encoder, tail = load(tokenizer), end.to_bytes(4, "little")
+        return lambda texts: [ids + tail for ids in encoder.encode(texts.fill_null("").to_pylist())]
+
+    return make
+
+
 def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
     """Add `decoded`, the text that the packed ids stand for. NULL ids give ''."""
     return encoded.mapInArrow(partial(_decode, tokenizer, ids), _with_decoded(encoded))

@@ -9,7 +9,8 @@ its own documents in blocks, so nothing is shuffled and memory is bounded by a b
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tessera.llm.arrays import groups
+
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -52,12 +55,15 @@ def assign(lengths: list[int], capacity: int, linear: float, quadratic: float) -
 
 
 def pack(encoded: DataFrame, doc: str = "doc_id", ids: str = "ids", capacity: int = 2048, linear: float = 1.0,
-         quadratic: float = 1 / 4096, block_tokens: int = 1 << 20) -> DataFrame:
+         quadratic: float = 1 / 4096, block_tokens: int = 1 << 20,
+         make_ids: Callable[[], Callable[[pa.Array], list[bytes]]] | None = None) -> DataFrame:
     """One row per piece: the document, where the piece starts in it, its packed ids, and
     its sequence and offset there.
 
     Documents without ids (NULL or empty) have no piece. Rows that repeat a document id are
-    packed each on its own. Sequence ids are unique over the whole result.
+    packed each on its own. Sequence ids are unique over the whole result. If the column
+    `ids` still holds texts, `make_ids` is called once per task for a function that turns
+    them into packed ids, which saves sending the ids to another Python worker.
     """
     schema = T.StructType([encoded.schema[doc], *T.StructType.fromDDL(PIECES)])
 
@@ -75,9 +81,10 @@ def pack(encoded: DataFrame, doc: str = "doc_id", ids: str = "ids", capacity: in
             first += int(number.max(initial=-1)) + 1
             return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=schema.names)
 
-        for batch in batches:
-            kind = batch.column(doc).type
-            for key, value in zip(batch.column(doc).to_pylist(), batch.column(ids).to_pylist()):
+        as_ids = make_ids() if make_ids else pa.Array.to_pylist
+        for part in chain.from_iterable(groups(batch, ids) for batch in batches):
+            kind = part.column(doc).type
+            for key, value in zip(part.column(doc).to_pylist(), as_ids(part.column(ids))):
                 keys.append(key)
                 packed.append(value or b"")
                 waiting += len(packed[-1]) // 4

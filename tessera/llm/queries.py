@@ -37,9 +37,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_tokens(docs: DataFrame) -> DataFrame:
     """Pack every document's tokens and its end token into sequences of at most 2048."""
-    encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer_path(), keep=["doc_id"])
-    ended = encoded.withColumn("ids", F.concat("ids", F.lit(END_ID.to_bytes(4, "little"))))
-    return packing.pack(ended).select(
+    return packing.pack(docs, ids="text", make_ids=bpe.text_ids(tokenizer_path(), END_ID)).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
