@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tessera.plans import airline, bands, ratings, titles
+from tessera.plans import airline, bands, ingest, ratings, titles
 
 JOBS = {
     name: getattr(module, name)
@@ -23,7 +23,7 @@ JOBS = {
         (airline, [
             "incident_totals", "accident_totals", "fatality_totals", "incident_share", "accident_share",
             "fatality_share", "period_comparison_report", "period_means_whole", "period_means",
-            "top_fatalities", "top_exposure", "csv_register",
+            "top_fatalities", "top_exposure", "record_correlation", "csv_register",
         ]),
         (titles, [
             "title_tsv_load", "title_tsv_quarantine", "title_word_counts", "title_top_words",
@@ -36,13 +36,14 @@ JOBS = {
             "album_most_reviewed", "band_preview", "band_train_test_split", "band_status_index",
             "band_features", "band_status_forest", "band_genre_forest", "band_status_forest_evaluation",
             "band_status_model_reuse", "review_score_quantiles", "review_approx_distinct_counts",
-            "band_csv_load",
+            "band_activity_by_year", "band_csv_load",
         ]),
         (ratings, [
             "movie_rating_stats", "movie_most_rated", "rating_value_counts", "ratings_profile",
             "rating_year_crosstab", "occupation_mean_ratings", "ratings_approx_distinct_users",
-            "ratings_tail_rows", "ratings_delimited_export",
+            "ratings_tail_rows", "ratings_delimited_export", "movie_monthly_chart",
         ]),
+        (ingest, ["movie_tsv_tables"]),
     ]
     for name in names
 }
