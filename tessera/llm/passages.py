@@ -1,9 +1,9 @@
-"""Passages that repeat across documents, found sentence by sentence.
+"""Passages that repeat across documents, word for word or slightly changed.
 
-Paragraphs are taken as their sentences, so a passage is recognised wherever it was pasted
-in. Sentences are banded by MinHash for high recall, colliding ones are compared by exact
-Jaccard similarity, and connected ones form a class. The first document that holds a class
-keeps it; elsewhere, runs of repeated sentences long enough to be a passage are removed.
+Equal passages are found by windows of words, so they are recognised wherever they were
+pasted in, and to the word. For changed ones, sentences are banded by MinHash, colliding ones
+are compared by exact Jaccard similarity, and connected ones form a class. The first document
+that holds a window or class keeps it; elsewhere, passages that are long enough are removed.
 """
 
 from __future__ import annotations
@@ -16,14 +16,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.arrays import Texts, groups as text_groups, mix
+from tessera.llm.arrays import Texts, Words, groups as text_groups, mix
 from tessera.llm.groups import land, similar_groups
 
 SHINGLE, THRESHOLD = 5, 0.8
 # 3 bands of 2: sentences at the threshold share one with probability 0.95, equal ones
 # always, and a passage has several sentences.
 BANDS, ROWS = 3, 2
-SENTENCES = "number long, start long, length long, n_words long, content long, bands array<long>"
+SENTENCES = "number long, first long, start long, length long, n_words long, content long, bands array<long>"
+# Windows are first told apart by the smallest hash among their runs of this many words.
+SPOT = 8
+# Bits that remember which of those hashes several documents have. Too few only cost time.
+SPOT_BITS = 1 << 26
 _ENDS = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
 
 
@@ -31,12 +35,13 @@ def sentences(texts: Texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Fields of each sentence with at least a shingle of words, and all their shingles.
 
     A sentence ends at a line's end or after a word with a full stop, exclamation or
-    question mark. Returned are (text, number in it, start, end, words, content hash), with
-    starts and ends in bytes, the shingles, and the place of each sentence's first one.
+    question mark. Returned are (text, number in it, number of its first word, start, end,
+    words, content hash), with starts and ends in bytes, the shingles, and the place of each
+    sentence's first one.
     """
     words = texts.words()
     if not len(words):
-        return [np.empty(0, np.int64)] * 6, np.empty(0, np.uint64), np.empty(0, np.int64)
+        return [np.empty(0, np.int64)] * 7, np.empty(0, np.uint64), np.empty(0, np.int64)
     lines = np.concatenate([[0], np.cumsum(texts.data == 10)])[words.starts]
     last = _ENDS[texts.data[words.ends - 1]]
     last[:-1] |= (lines[1:] != lines[:-1]) | (words.rows[1:] != words.rows[:-1])
@@ -54,7 +59,7 @@ def sentences(texts: Texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     places = np.concatenate([[0], np.cumsum(sizes)])
     inside = np.repeat(starts - places[:-1], sizes) + np.arange(places[-1])
     low, high = words.starts[starts], words.ends[ends]
-    return [rows, number, low, high, ends - starts + 1, texts.hashes(low, high)], shingles[inside], places[:-1]
+    return [rows, number, starts - np.searchsorted(words.rows, rows), low, high, ends - starts + 1, texts.hashes(low, high)], shingles[inside], places[:-1]
 
 
 def index_sentences(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -63,16 +68,16 @@ def index_sentences(docs: DataFrame, key: str, text: str) -> DataFrame:
         for batch in batches:
             for part in text_groups(batch, text):
                 texts = Texts.of(part.column(text))
-                (rows, number, low, high, n_words, content), shingles, places = sentences(texts)
+                (rows, number, first, low, high, n_words, content), shingles, places = sentences(texts)
                 if not len(rows):
                     continue
                 chars = np.concatenate([[0], np.cumsum(texts.characters())])
                 signs = [np.minimum.reduceat(mix(shingles + np.uint64(i + 1)), places) for i in range(BANDS * ROWS)]
                 bands = np.stack([sum(mix(s + np.uint64(i)) for i, s in enumerate(signs[b * ROWS:(b + 1) * ROWS])) for b in range(BANDS)], axis=1)
                 bands = pa.ListArray.from_arrays(pa.array(np.arange(0, BANDS * len(rows) + 1, BANDS, dtype=np.int32)), pa.array(bands.astype(np.int64).ravel()))
-                fields = [number, chars[low] - chars[texts.offsets[rows]], chars[high] - chars[low], n_words, content.astype(np.int64)]
+                fields = [number, first, chars[low] - chars[texts.offsets[rows]], chars[high] - chars[low], n_words, content.astype(np.int64)]
                 yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(rows)), *map(pa.array, fields), bands],
-                                                 names=["doc", "number", "start", "length", "n_words", "content", "bands"])
+                                                 names=["doc", "number", "first", "start", "length", "n_words", "content", "bands"])
 
     schema = T.StructType([T.StructField("doc", docs.schema[key].dataType), *T.StructType.fromDDL(SENTENCES)])
     return docs.select(key, text).mapInArrow(run, schema)
@@ -93,14 +98,81 @@ def _sentence_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(text, "wanted").mapInArrow(run, "item long, members binary")
 
 
+def word_windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first word and spot of each `size` words in a row.
+
+    The spot is the smallest hash among the short runs in the window: equal windows have equal
+    spots, and neighbours mostly share theirs.
+    """
+    keys, firsts = words.shingles(size)
+    if not len(firsts):
+        return keys, firsts, keys
+    short = min(SPOT, size)
+    found, places = words.shingles(short)
+    least, width = np.zeros(len(words) - short + 1, np.uint64), 1
+    least[places] = found
+    while width < size - short + 1:
+        step = min(width, size - short + 1 - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return keys, firsts, least[firsts]
+
+
+def equal_windows(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
+    """(doc, first, last, start, end, keeper) for each window of `size` words that documents share.
+
+    `first` and `last` number its words, start and end are in code points, and the keeper is
+    the smallest document with the window. Nothing is listed per pair of documents.
+    """
+    kind = docs.schema[key].dataType
+
+    def spots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_groups(batch, text):
+                words = Texts.of(part.column(text)).words()
+                _, firsts, found = word_windows(words, size)
+                rows = words.rows[firsts]
+                new = np.append(True, (found[1:] != found[:-1]) | (rows[1:] != rows[:-1]))[:len(rows)]
+                yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(rows[new])), pa.array(found[new].astype(np.int64))], names=["doc", "spot"])
+
+    held = docs.select(key, text).mapInArrow(spots, T.StructType([T.StructField("doc", kind), T.StructField("spot", T.LongType())]))
+    held = held.groupBy("spot").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low <> high")
+    cells = held.select((F.col("spot").bitwiseAND(SPOT_BITS - 1)).alias("bit")).groupBy(F.shiftright("bit", 6).alias("cell")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 AS int))")).alias("bits")).toArrow()
+    known = np.zeros(SPOT_BITS // 64, np.uint64)
+    known[cells["cell"].to_numpy()] = cells["bits"].to_numpy().astype(np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for batch in batches:
+            for part in text_groups(batch, text):
+                texts = Texts.of(part.column(text))
+                words = texts.words()
+                keys, firsts, found = word_windows(words, size)
+                bits = found & np.uint64(SPOT_BITS - 1)
+                likely = (known[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)
+                keys, firsts = keys[likely], firsts[likely]
+                rows = words.rows[firsts]
+                chars = np.concatenate([[0], np.cumsum(texts.characters())])
+                before = chars[texts.offsets[rows]]
+                fields = [firsts - np.searchsorted(words.rows, rows), chars[words.starts[firsts]] - before, chars[words.ends[firsts + size - 1]] - before, keys.astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(rows)), *map(pa.array, fields)], names=["doc", "first", "start", "end", "content"])
+
+    windows = docs.select(key, text).mapInArrow(run, T.StructType([T.StructField("doc", kind), *T.StructType.fromDDL("first long, start long, end long, content long")]))
+    keepers = windows.groupBy("content").agg(F.min("doc").alias("keeper"), F.max("doc").alias("other")).where("keeper <> other").drop("other")
+    return windows.join(keepers, "content").select("doc", "first", (F.col("first") + size - 1).alias("last"), "start", "end", "keeper")
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 30, threshold: float = THRESHOLD) -> DataFrame:
     """(key, start, length, n_words, removed, kept_in) for each passage shared by documents.
 
-    A passage is a run of sentences, each of which other documents have too, of `min_words`
-    words or more; sentences shorter than a shingle neither count nor interrupt it. The
-    document with the smallest id keeps a sentence (`removed` is false there); `kept_in`
-    names the keeper of the run's first one. Repetition within one document, NULL and empty
-    texts give no rows. Rows with the same id count as one document.
+    A passage is a stretch of `min_words` words or more that other documents have too: the
+    same words in a row, wherever they begin and end, or a run of similar sentences, which
+    those shorter than a shingle do not interrupt. Where such stretches meet or overlap they
+    are one passage. The document with the smallest id keeps what is shared (`removed` is
+    false there); `kept_in` names the keeper of the passage's beginning. Repetition within one
+    document, NULL and empty texts give no rows. Rows with the same id count as one document.
+    A document can keep a passage whose beginning or end lies in a removed one.
     """
     found = land(index_sentences(docs, key, text), "sentences")
     contents = found.groupBy("content").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.min("bands").alias("bands"))
@@ -121,9 +193,15 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rows = found.drop("bands").join(shared, "content").withColumn("removed", F.col("doc") != F.col("keeper"))
     order = Window.partitionBy("doc", "removed").orderBy("number", "start")
     runs = rows.withColumn("run", F.col("number") - F.row_number().over(order)).groupBy("doc", "removed", "run").agg(
-        F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end"), F.sum("n_words").alias("n_words"),
-        F.min_by("keeper", "start").alias("kept_in"))
-    return runs.where(F.col("n_words") >= min_words).select(
+        F.min("first").alias("first"), F.max(F.col("first") + F.col("n_words") - 1).alias("last"),
+        F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end"), F.min_by("keeper", "start").alias("keeper"))
+    equal = equal_windows(docs, key, text, min_words).withColumn("removed", F.col("doc") != F.col("keeper"))
+    order = Window.partitionBy("doc", "removed").orderBy("first", "last")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    parts = runs.drop("run").unionByName(equal).withColumn("apart", F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("long"))
+    whole = parts.withColumn("passage", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0))).groupBy("doc", "removed", "passage").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.max("last") - F.min("first") + 1).alias("n_words"), F.min_by("keeper", "first").alias("kept_in"))
+    return whole.where(F.col("n_words") >= min_words).select(
         F.col("doc").alias(key), "start", (F.col("end") - F.col("start")).alias("length"), "n_words", "removed", "kept_in")
 
 

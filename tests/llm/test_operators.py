@@ -147,6 +147,18 @@ def test_shared_passages_stay_in_one_document(spark):
     assert left[7] == rows[3][1] and left[1].startswith(hosts[1][:200]) and left[1].endswith(hosts[1][200:])
 
 
+def test_equal_passages_are_found_to_the_word(spark):
+    # Made-up texts: the passage begins and ends inside sentences, or is all short lines.
+    inside = " ".join(f"w{i}" + "." * (i in (20, 35)) for i in range(56))
+    lines = "\n".join(f"a{i} b{i} c{i}" for i in range(18))
+    rows = [(i, f"É {words(50 + i, 40)} own{i} {p} rest{i} {words(60 + i, 40)}") for i, p in enumerate([inside, inside, lines, lines])]
+    found = {r["doc_id"]: r for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, passage in enumerate([inside, inside, lines, lines]):
+        r = found[i]
+        assert rows[i][1][r["start"]:r["start"] + r["length"]] == passage and r["n_words"] == len(passage.split())
+        assert (r["removed"], r["kept_in"]) == (i % 2 == 1, i - i % 2)
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     html = """<html><head><title>t</title><script>var a = "</p>";</script></head><body><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies.</div><article><h1>A title</h1><p><b>First &amp; long
