@@ -159,6 +159,14 @@ def test_equal_passages_are_found_to_the_word(spark):
         assert (r["removed"], r["kept_in"]) == (i % 2 == 1, i - i % 2)
 
 
+def test_paragraphs_with_a_changed_word_are_shared(spark):
+    # A made-up paragraph of three sentences of 20 words.
+    said = [f"w{i}" + "." * (i % 20 == 19) for i in range(60)]
+    rows = [(i, f"{words(80 + i, 40)}\n{' '.join(said[:30] + [w] + said[31:])}\n{words(90 + i, 40)}") for i, w in enumerate(["one", "other"])]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["n_words"], r["removed"]) for r in found) == [(0, 60, False), (1, 60, True)]
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     html = """<html><head><title>t</title><script>var a = "</p>";</script></head><body><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies.</div><article><h1>A title</h1><p><b>First &amp; long
