@@ -79,13 +79,19 @@ def histograms(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
             (lower.hashes(words.starts, words.ends) % np.uint64(WORD_BINS)).astype(np.int64))
 
 
-def references(docs: DataFrame, text: str = "text", language: str = "lang", languages: int = 64) -> dict:
+def references(docs: DataFrame, text: str = "text", language: str = "lang", min_documents: int = 20, min_words: int = 5000) -> dict:
     """Character and common-word shares of each language, over all documents.
 
     Every text has the same weight, however long. A task sends one row per language and bin,
-    so what is shuffled does not grow with its texts. The commonest `languages` languages get
-    a reference; texts are compared with the nearest, whatever their own is said to be.
+    so what is shuffled does not grow with its texts. Every language with at least
+    `min_documents` texts and `min_words` words gets a reference; texts are compared with the
+    nearest, whatever their own is said to be.
     """
+    def rows(totals: dict[str | None, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for name, total in totals.items():
+            at = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at), pa.array(total[at])], names=["lang", "bin", "weight"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str | None, np.ndarray] = {}
         for batch in batches:
@@ -97,24 +103,29 @@ def references(docs: DataFrame, text: str = "text", language: str = "lang", lang
                 for name in set(names):
                     own = np.equal(names, name) if name is not None else np.array([x is None for x in names])
                     own &= n_words > 0
-                    total = totals.setdefault(name, np.zeros(WORD_BINS + 8, np.int64))
+                    total = totals.setdefault(name, np.zeros(WORD_BINS + 10, np.int64))
                     chars = classes[own]
-                    total[WORD_BINS:] += (1e6 * chars / chars.sum(1, keepdims=True)).astype(np.int64).sum(0)
+                    total[WORD_BINS + 8:] += own.sum(), n_words[own].sum()
+                    total[WORD_BINS:WORD_BINS + 8] += (1e6 * chars / chars.sum(1, keepdims=True)).astype(np.int64).sum(0)
                     of_own = own[words.rows]
                     np.add.at(total, bins[of_own], (1e6 / n_words[words.rows[of_own]]).astype(np.int64))
-        for name, total in totals.items():
-            at = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at), pa.array(total[at])], names=["lang", "bin", "weight"])
+                # Many names at once would take much memory.
+                if len(totals) > 64:
+                    yield from rows(totals)
+                    totals = {}
+        yield from rows(totals)
 
     parts = docs.select(F.col(text), F.col(language).cast("string").alias(language)).mapInArrow(run, "lang string, bin long, weight long")
     bins = parts.groupBy("lang", "bin").agg(F.sum("weight").alias("weight"))
-    chars = bins.where(F.col("bin") >= WORD_BINS)
-    large = chars.groupBy("lang").agg(F.sum("weight").alias("all")).orderBy(F.desc("all"), "lang").limit(languages)
+    size = lambda i: F.max(F.when(F.col("bin") == WORD_BINS + i, F.col("weight")))
+    large = bins.where(F.col("bin") >= WORD_BINS + 8).groupBy("lang").agg(size(8).alias("documents"), size(9).alias("words"))
+    large = large.where((F.col("documents") >= min_documents) & (F.col("words") >= min_words)).select("lang")
+    bins = bins.where(F.col("bin") < WORD_BINS + 8)
     rank = F.row_number().over(Window.partitionBy("lang", F.col("bin") >= WORD_BINS).orderBy(F.desc("weight"), "bin"))
     total = F.sum("weight").over(Window.partitionBy("lang", F.col("bin") >= WORD_BINS))
     kept = bins.withColumns({"rank": rank, "total": total}).where(F.col("rank") <= COMMON_WORDS)
     found: dict = {}
-    for row in kept.join(F.broadcast(large), kept["lang"].eqNullSafe(large["lang"])).select(kept["lang"], "bin", "weight", "total").orderBy("bin").collect():
+    for row in kept.join(large, kept["lang"].eqNullSafe(large["lang"])).select(kept["lang"], "bin", "weight", "total").orderBy("bin").collect():
         chars, common = found.setdefault(row["lang"], (np.zeros(8), {}))
         if row["bin"] >= WORD_BINS:
             chars[row["bin"] - WORD_BINS] = row["weight"] / row["total"]
@@ -149,13 +160,14 @@ def distances(texts: Texts, words: Words, found: dict) -> tuple[np.ndarray, np.n
 
 def judge(docs: DataFrame, found: dict, text: str = "text", keep: list[str] | None = None, min_words: int = 50,
           max_repeat_percent: int = 50, max_char_distance: float = 0.17, max_word_distance: float = 0.37,
-          noise: float = 1.0, min_compared: int = 50) -> DataFrame:
+          noise: float = 1.0, min_compared: int = 50, language: str = "lang") -> DataFrame:
     """Add the counts, both distances, `base_failed` and `kept`.
 
     A text fails the base rules with fewer than `min_words` words, or if more than
     `max_repeat_percent` of them lie in repeated three-word windows. The distances decide
     about texts of `min_compared` words or more; a histogram of n words strays by chance in
     proportion to 1 / sqrt(n), so `noise` / sqrt(n) is added to both limits. NULL counts as a text without words.
+    Texts in a named language without a reference are judged by the base rules only.
     """
     shared = docs.sparkSession.sparkContext.broadcast(found)
 
@@ -171,8 +183,12 @@ def judge(docs: DataFrame, found: dict, text: str = "text", keep: list[str] | No
             failed = (n_words < min_words) | (100 * n_repeat > max_repeat_percent * n_words)
             chance = noise / np.sqrt(np.maximum(n_words, 1))
             odd = (n_words >= min_compared) & ((chars > max_char_distance + chance) | (common > max_word_distance + chance))
-            return [*counts, chars, common, failed, ~failed & ~odd]
+            return [*counts, chars, common, failed, odd & bool(found)]
 
         return compute
 
-    return map_texts(docs, text, COUNTS + ", char_distance double, word_distance double, base_failed boolean, kept boolean", make, keep)
+    keep = docs.columns if keep is None else keep
+    rows = map_texts(docs, text, COUNTS + ", char_distance double, word_distance double, base_failed boolean, _odd boolean", make, [*keep, language])
+    compared = F.col(language).isNull() | F.col(language).cast("string").isin([name for name in found if name is not None])
+    rows = rows.withColumn("kept", ~F.col("base_failed") & ~(F.col("_odd") & compared))
+    return rows.drop("_odd", *{language}.difference(keep))

@@ -196,3 +196,12 @@ def test_rules_reject_text_unlike_its_language(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = {r["doc_id"]: r["kept"] for r in rules.judge(docs, rules.references(docs)).collect()}
     assert not kept[99] and not kept[98] and all(kept[i] for i in range(60))
+
+
+def test_rules_know_every_language_with_enough_text(spark):
+    # Made-up languages, each with words of its own; the last has too few texts for a reference.
+    r = random.Random(8)
+    rows = [(f"l{i}", " ".join(f"{r.choice('abcdefgh')}{r.choice('abcdefgh')}x{chr(97 + i % 26)}{chr(97 + i // 26)}" for _ in range(260))) for i in range(67) for _ in range(20 if i < 66 else 2)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    found = rules.references(docs)
+    assert len(found) == 66 and rules.judge(docs, found).where("not kept").isEmpty()
