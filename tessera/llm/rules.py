@@ -29,6 +29,8 @@ _CLASSES[list(SYMBOLS)] = 6
 _CLASSES[192:] = 7
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+# Letters of any script with white space, digits, sentence marks, other marks, symbols.
+_KINDS = np.eye(5)[[0, 0, 1, 0, 2, 3, 4, 0]]
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -84,16 +86,17 @@ def references(docs: DataFrame, text: str = "text", language: str = "lang", min_
 
     Every text has the same weight, however long. A task sends one row per language and bin,
     so what is shuffled does not grow with its texts. Every language with at least
-    `min_documents` texts and `min_words` words gets a reference; texts are compared with the
-    nearest, whatever their own is said to be.
+    `min_documents` texts and `min_words` words gets a reference, so that no odd text is its
+    own measure; NULL names no language. Texts are compared with the nearest reference,
+    whatever their own language is said to be.
     """
-    def rows(totals: dict[str | None, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def rows(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for name, total in totals.items():
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at), pa.array(total[at])], names=["lang", "bin", "weight"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str | None, np.ndarray] = {}
+        totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for part in groups(batch, text):
                 texts, names = Texts.of(part.column(text)), np.array(part.column(language).to_pylist(), object)
@@ -101,8 +104,7 @@ def references(docs: DataFrame, text: str = "text", language: str = "lang", min_
                 classes, bins = histograms(texts, words)
                 n_words = np.bincount(words.rows, minlength=len(texts))
                 for name in set(names):
-                    own = np.equal(names, name) if name is not None else np.array([x is None for x in names])
-                    own &= n_words > 0
+                    own = (names == name) & (n_words > 0)
                     total = totals.setdefault(name, np.zeros(WORD_BINS + 10, np.int64))
                     chars = classes[own]
                     total[WORD_BINS + 8:] += own.sum(), n_words[own].sum()
@@ -115,7 +117,7 @@ def references(docs: DataFrame, text: str = "text", language: str = "lang", min_
                     totals = {}
         yield from rows(totals)
 
-    parts = docs.select(F.col(text), F.col(language).cast("string").alias(language)).mapInArrow(run, "lang string, bin long, weight long")
+    parts = docs.where(F.col(language).isNotNull()).select(F.col(text), F.col(language).cast("string").alias(language)).mapInArrow(run, "lang string, bin long, weight long")
     bins = parts.groupBy("lang", "bin").agg(F.sum("weight").alias("weight"))
     size = lambda i: F.max(F.when(F.col("bin") == WORD_BINS + i, F.col("weight")))
     large = bins.where(F.col("bin") >= WORD_BINS + 8).groupBy("lang").agg(size(8).alias("documents"), size(9).alias("words"))
@@ -125,7 +127,7 @@ def references(docs: DataFrame, text: str = "text", language: str = "lang", min_
     total = F.sum("weight").over(Window.partitionBy("lang", F.col("bin") >= WORD_BINS))
     kept = bins.withColumns({"rank": rank, "total": total}).where(F.col("rank") <= COMMON_WORDS)
     found: dict = {}
-    for row in kept.join(large, kept["lang"].eqNullSafe(large["lang"])).select(kept["lang"], "bin", "weight", "total").orderBy("bin").collect():
+    for row in kept.join(large, "lang").select("lang", "bin", "weight", "total").orderBy("bin").collect():
         chars, common = found.setdefault(row["lang"], (np.zeros(8), {}))
         if row["bin"] >= WORD_BINS:
             chars[row["bin"] - WORD_BINS] = row["weight"] / row["total"]
@@ -141,12 +143,15 @@ def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((part(p) + part(np.broadcast_to(q, p.shape))) / 2, 0))
 
 
-def distances(texts: Texts, words: Words, found: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Distance of each text's characters and common words from the nearest language's."""
+def distances(texts: Texts, words: Words, found: dict) -> list[np.ndarray]:
+    """Distance of each text's characters, common words and kinds of characters from the nearest language's.
+
+    Clean text has much the same kinds of characters in all languages, known or not.
+    """
     classes, bins = histograms(texts, words)
     classes = classes / np.maximum(classes.sum(1, keepdims=True), 1)
     n_words = np.maximum(np.bincount(words.rows, minlength=len(texts)), 1)
-    best = [np.ones(len(texts)), np.ones(len(texts))]
+    best = [np.ones(len(texts))] * 3
     for chars, common in found.values():
         places = np.full(WORD_BINS, len(common))
         places[list(common)] = np.arange(len(common))
@@ -154,8 +159,9 @@ def distances(texts: Texts, words: Words, found: dict) -> tuple[np.ndarray, np.n
         counts = np.bincount(words.rows * width + places[bins], minlength=width * len(texts)).reshape(-1, width)
         usual = np.array([*common.values(), 0])
         usual[-1] = max(0, 1 - usual.sum())
-        best = [np.minimum(best[0], distance(classes, chars)), np.minimum(best[1], distance(counts / n_words[:, None], usual))]
-    return best[0], best[1]
+        best = [np.minimum(best[0], distance(classes, chars)), np.minimum(best[1], distance(counts / n_words[:, None], usual)),
+                np.minimum(best[2], distance(classes @ _KINDS, chars @ _KINDS))]
+    return best
 
 
 def judge(docs: DataFrame, found: dict, text: str = "text", keep: list[str] | None = None, min_words: int = 50,
@@ -167,7 +173,8 @@ def judge(docs: DataFrame, found: dict, text: str = "text", keep: list[str] | No
     `max_repeat_percent` of them lie in repeated three-word windows. The distances decide
     about texts of `min_compared` words or more; a histogram of n words strays by chance in
     proportion to 1 / sqrt(n), so `noise` / sqrt(n) is added to both limits. NULL counts as a text without words.
-    Texts in a named language without a reference are judged by the base rules only.
+    In a named language without a reference, words and letters say nothing; beside the base
+    rules, only a text's kinds of characters are compared, by the limit for characters.
     """
     shared = docs.sparkSession.sparkContext.broadcast(found)
 
@@ -179,16 +186,17 @@ def judge(docs: DataFrame, found: dict, text: str = "text", keep: list[str] | No
             words = texts.words()
             counts = count_rules(texts, words)
             n_words, n_repeat = counts[0], counts[4]
-            chars, common = distances(texts, words, found)
+            chars, common, kinds = distances(texts, words, found)
             failed = (n_words < min_words) | (100 * n_repeat > max_repeat_percent * n_words)
             chance = noise / np.sqrt(np.maximum(n_words, 1))
             odd = (n_words >= min_compared) & ((chars > max_char_distance + chance) | (common > max_word_distance + chance))
-            return [*counts, chars, common, failed, odd & bool(found)]
+            strange = (n_words >= min_compared) & (kinds > max_char_distance + chance)
+            return [*counts, chars, common, failed, odd & bool(found), strange & bool(found)]
 
         return compute
 
     keep = docs.columns if keep is None else keep
-    rows = map_texts(docs, text, COUNTS + ", char_distance double, word_distance double, base_failed boolean, _odd boolean", make, [*keep, language])
-    compared = F.col(language).isNull() | F.col(language).cast("string").isin([name for name in found if name is not None])
-    rows = rows.withColumn("kept", ~F.col("base_failed") & ~(F.col("_odd") & compared))
-    return rows.drop("_odd", *{language}.difference(keep))
+    rows = map_texts(docs, text, COUNTS + ", char_distance double, word_distance double, base_failed boolean, _odd boolean, _strange boolean", make, [*keep, language])
+    compared = F.col(language).isNull() | F.col(language).cast("string").isin(list(found))
+    rows = rows.withColumn("kept", ~F.col("base_failed") & ~F.when(compared, F.col("_odd")).otherwise(F.col("_strange")))
+    return rows.drop("_odd", "_strange", *{language}.difference(keep))

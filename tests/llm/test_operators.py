@@ -205,3 +205,13 @@ def test_rules_know_every_language_with_enough_text(spark):
     docs = spark.createDataFrame(rows, "lang string, text string")
     found = rules.references(docs)
     assert len(found) == 66 and rules.judge(docs, found).where("not kept").isEmpty()
+
+
+def test_rules_reject_junk_of_rare_or_no_language(spark):
+    # Made-up junk, alone under its label or without one.
+    junk = " ".join(f"#{i}|$" for i in range(200))
+    rows = [(i, "the cat and the dog of " + words(i, 250), "en") for i in range(30)] + [(97, junk, "xx"), (98, junk, None), (99, "the cat and the dog of " + words(99, 250), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = rules.references(docs)
+    assert list(found) == ["en"]
+    assert {r["doc_id"] for r in rules.judge(docs, found).where("not kept").collect()} == {97, 98}
