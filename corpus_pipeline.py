@@ -27,9 +27,15 @@ def keep_regular(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    first = near_copies.group_near_copies(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """The document with the smallest id of each group of near copies.
+
+    Rows are told apart by a number of their own, as ids may repeat or be NULL. It is written
+    with them, so that it stays the same whenever they are read.
+    """
+    rows = land(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    classes = near_copies.group_near_copies(rows, "row").join(rows.select("row", "doc_id"), "row")
+    first = classes.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row")
+    return rows.join(first, "row", "left_semi").select(docs.columns)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

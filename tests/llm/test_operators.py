@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tessera.llm import bpe, chat, counts, fingerprints, near_copies, packing, pages, passages, quality, rules
 from tessera.llm.arrays import Texts
 from tessera.llm.darts import signatures
@@ -215,3 +216,10 @@ def test_rules_reject_junk_of_rare_or_no_language(spark):
     found = rules.references(docs)
     assert list(found) == ["en"]
     assert {r["doc_id"] for r in rules.judge(docs, found).where("not kept").collect()} == {97, 98}
+
+
+def test_one_row_of_near_copies_stays(spark):
+    one, other, third = words(1, 200), words(2, 200), words(3, 200)
+    rows = [(7, one), (7, one), (5, one + " end"), (None, other), (None, third), (9, third), (9, third)]
+    left = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, left.collect())) == Counter([(5, one + " end"), (None, other), (9, third)])
