@@ -21,10 +21,16 @@ from tessera.llm.arrays import map_texts
 from tessera.llm.page_layouts import LABEL, labelled_pages
 
 # Their text is never shown as text of the page.
-_RAW = ("script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "select", "math", "object")
-_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+_RAW = ("script", "style", "title", "textarea", "noscript", "template", "iframe", "xmp", "noembed", "noframes")
+# Parts of a line with tags of their own, and those of them whose text is not the page's. Tags
+# in _BREAKS never belong inside, so they end such a part that was left open.
+_EMBEDDED = {"svg", "math", "select"}
+_UNSHOWN = {"option", "text", "tspan", "desc", "metadata", "annotation", "annotation-xml"}
+_BREAKS = set("article aside b big blockquote body br center code dd details div dl dt em embed fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header "
+              "i img li main menu meta nav ol p pre ruby s section small span strike strong sub sup summary table tbody td tfoot th thead tr tt u ul var".split())
+_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
-           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
+           "object", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
 # A start tag of the first kind ends an open element of the others.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",), "body": ("head",)}
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
@@ -50,12 +56,15 @@ def parse(html: str) -> list[Node]:
     """
     nodes = [Node(-1, "html", ["tag html"])]
     open_tags: list[tuple[str, int]] = [("html", 0)]
-    leaf, at, links = None, 0, 0
+    # `inner` is the place of an open embedded part among the open tags, or 0.
+    leaf, at, links, inner = None, 0, 0, 0
 
     def say(raw: str) -> None:
         nonlocal leaf
         if not raw or (leaf is None and raw.isspace()):
             return
+        if inner and any(t in _UNSHOWN for t, _ in open_tags[inner:]):
+            return
         if leaf is None:
             holder = open_tags[-1][1]
             leaf = len(nodes)
@@ -76,11 +85,18 @@ def parse(html: str) -> list[Node]:
                 say(" ")
             if any(t == tag for t, _ in open_tags[1:]):
                 while True:
-                    closed, _ = open_tags.pop()
+                    closed, holder = open_tags.pop()
                     links -= closed == "a"
-                    leaf = leaf if closed in _INLINE else None
+                    leaf = leaf if holder == open_tags[-1][1] else None
                     if closed == tag:
                         break
+                inner = inner if inner < len(open_tags) else 0
+            continue
+        if inner and tag in _BREAKS:
+            links -= sum(t == "a" for t, _ in open_tags[inner:])
+            del open_tags[inner:]
+            inner = 0
+        if (inner or tag in ("svg", "math")) and found[3].endswith("/"):
             continue
         if tag in _RAW:
             end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(html, at)
@@ -89,7 +105,11 @@ def parse(html: str) -> list[Node]:
         if tag == "br":
             say(" ")
             continue
-        if tag in _INLINE:
+        if inner and tag in _VOID:
+            continue
+        if tag in _EMBEDDED and not inner:
+            inner = len(open_tags)
+        if inner or tag in _INLINE:
             open_tags.append((tag, open_tags[-1][1]))
             links += tag == "a"
             continue

@@ -223,3 +223,12 @@ def test_one_row_of_near_copies_stays(spark):
     rows = [(7, one), (7, one), (5, one + " end"), (None, other), (None, third), (9, third), (9, third)]
     left = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert Counter(map(tuple, left.collect())) == Counter([(5, one + " end"), (None, other), (9, third)])
+
+
+def test_embedded_parts_do_not_cut_the_article(spark):
+    said = "This is a long enough paragraph of the article, with a full stop at its end."
+    parts = ["<svg width=1 />", "<math/>", "<select><option>No", "<object data=x>", "<svg><path d=x>", "<svg><text>No</text><path/></svg>", "<select><option>No</select>"]
+    html = [(i, f"<body><article><h1>A title</h1><p>{said}</p>{part}<p>{said}</p></article></body>") for i, part in enumerate(parts)]
+    html.append((len(parts), f"<body><article><h1>A title</h1><p>{said}</p><p>{said[:-1]} <math><mi>x</mi><mo>=</mo><mn>1</mn></math>.</p></article></body>"))
+    found = [r["text"] for r in pages.extract(spark.createDataFrame(html, "page_id long, html string")).orderBy("page_id").collect()]
+    assert found == [f"A title\n{said}\n{said}"] * len(parts) + [f"A title\n{said}\n{said[:-1]} x=1."]
