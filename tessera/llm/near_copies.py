@@ -62,11 +62,12 @@ def band_keys(texts: Texts, bands: int, rows: int, by_count: bool) -> pa.Array:
 
 def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD,
                       bands: int = BANDS, rows: int = ROWS, by_count: bool = False) -> DataFrame:
-    """(key, class_id, n_links, copies) for every row of `docs`.
+    """(key, class_id, n_links_checked, copies) for every row of `docs`.
 
     The class is the smallest id in the group; a text without near copies is its own class.
-    `n_links` counts the different texts found similar to the row's own, `copies` the rows
-    with exactly its text. NULL and empty texts equal each other. `by_count` weighs shingles
+    `n_links_checked` counts the different texts that were compared with the row's own and found
+    similar; texts already known to be of one group are not compared, so there may be more.
+    `copies` counts the rows with exactly its text. NULL and empty texts equal each other. `by_count` weighs shingles
     by how often they occur when candidates are searched. Rows with equal ids all stay.
     """
     signed = map_texts(docs.select(F.col(key).alias("doc"), F.coalesce(text, F.lit("")).alias("body")).withColumn("content", F.md5("body")), "body", "bands array<long>",
@@ -82,7 +83,7 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     links, groups = similar_groups(entries, sets_of, threshold)
     ends = links.select(F.col("a").alias("item"), F.col("b").alias("other")).unionByName(links.select(F.col("b").alias("item"), F.col("a").alias("other")))
-    counted = ends.distinct().groupBy("item").agg(F.count("*").alias("n_links"))
+    counted = ends.distinct().groupBy("item").agg(F.count("*").alias("n_links_checked"))
     found = texts.select("content", "item", "copies").join(groups, "item", "left").join(counted, "item", "left")
-    found = found.select("content", F.coalesce("group", "item").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "copies")
-    return signed.select("doc", "content").join(found, "content").select(F.col("doc").alias(key), "class_id", "n_links", "copies")
+    found = found.select("content", F.coalesce("group", "item").alias("class_id"), F.coalesce("n_links_checked", F.lit(0)).alias("n_links_checked"), "copies")
+    return signed.select("doc", "content").join(found, "content").select(F.col("doc").alias(key), "class_id", "n_links_checked", "copies")

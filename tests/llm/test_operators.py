@@ -132,7 +132,7 @@ def test_near_copies_share_a_class(spark):
     rows = [(5, base), (3, base), (9, near), (1, words(6, 400)), (2, None), (4, ""), (7, "one two"), (8, "one two three")]
     found = {r["doc_id"]: r for r in near_copies.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert {k: r["class_id"] for k, r in found.items()} == {5: 3, 3: 3, 9: 3, 1: 1, 2: 2, 4: 2, 7: 7, 8: 8}
-    assert found[9]["n_links"] == 1 and found[5]["copies"] == 2
+    assert found[9]["n_links_checked"] == 1 and found[5]["copies"] == 2
 
 
 def test_shared_passages_stay_in_one_document(spark):
