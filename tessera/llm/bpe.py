@@ -14,7 +14,7 @@ import json
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -93,9 +93,14 @@ class Transducer(dict):
 
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode new short pieces side by side and remember them."""
-        new = [p for p in set(pieces).difference(self) if len(p) <= _MEMO_CHARS and p not in self.added]
+        short = {p for p in pieces if len(p) <= _MEMO_CHARS} - self.added.keys()
+        new = [p for p in short if p not in self]
         if len(self) + len(new) > _MEMO_SIZE:
+            # What was met first is most likely met again.
+            oldest = dict(islice(self.items(), _MEMO_SIZE // 2))
             self.clear()
+            self.update(oldest)
+            new = [p for p in short if p not in self]
         if len(new) < _FEW:
             self.update({p: self[p] for p in new})
             return

@@ -232,3 +232,23 @@ def test_embedded_parts_do_not_cut_the_article(spark):
     html.append((len(parts), f"<body><article><h1>A title</h1><p>{said}</p><p>{said[:-1]} <math><mi>x</mi><mo>=</mo><mn>1</mn></math>.</p></article></body>"))
     found = [r["text"] for r in pages.extract(spark.createDataFrame(html, "page_id long, html string")).orderBy("page_id").collect()]
     assert found == [f"A title\n{said}\n{said}"] * len(parts) + [f"A title\n{said}\n{said[:-1]} x=1."]
+
+
+def test_learning_a_known_piece_does_not_walk_the_memo():
+    class Watched(bpe.Transducer):
+        def __iter__(self):
+            raise AssertionError("walked")
+
+    own = Watched(tokenizer_path())
+    own.learn([f"w{i}" for i in range(300)])
+    own.learn(["w5"])
+    assert "w5" in own
+
+
+def test_a_full_memo_keeps_its_older_half(monkeypatch):
+    monkeypatch.setattr(bpe, "_MEMO_SIZE", 40)
+    known, own = Tokenizer.from_file(tokenizer_path()), bpe.Transducer(tokenizer_path())
+    for at in range(0, 90, 10):
+        text = " ".join(f"word{i}" for i in range(at, at + 10))
+        assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == known.encode(text, add_special_tokens=False).ids
+    assert " word1" in own and len(own) <= 40
