@@ -249,6 +249,6 @@ def test_a_full_memo_keeps_its_older_half(monkeypatch):
     monkeypatch.setattr(bpe, "_MEMO_SIZE", 40)
     known, own = Tokenizer.from_file(tokenizer_path()), bpe.Transducer(tokenizer_path())
     for at in range(0, 90, 10):
-        text = " ".join(f"word{i}" for i in range(at, at + 10))
+        text = " ".join(f"q{chr(97 + i // 10)}{chr(97 + i % 10)}" for i in range(at, at + 10))
         assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == known.encode(text, add_special_tokens=False).ids
-    assert " word1" in own and len(own) <= 40
+    assert " qab" in own and len(own) <= 40
