@@ -2,5 +2,6 @@
 
 Each module holds one operator over DataFrames: tokenising, page extraction, fingerprints,
 near-duplicate and repeated-passage removal, quality scores and rules, token counts,
-packing and chat formatting. Nothing else in the library imports this package.
+packing, chat formatting, phrases, shared conversation openings and vector search.
+Nothing else in the library imports this package.
 """

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe, packing, pages, passages, quality, rules
+from tessera.llm import collocations as collocations_of
 from tessera.llm import near_copies as near_copies_of
+from tessera.llm import vector_search
 from tessera.session import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -79,3 +81,13 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document, with its links and exact copies."""
     return near_copies_of.group_near_copies(read(spark, data_dir, "documents"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's strongest phrases of two and three words."""
+    return collocations_of.collocations(read(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return vector_search.nearest(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
