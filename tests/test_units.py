@@ -511,7 +511,7 @@ def test_sql_fits_the_database():
     assert "DATABASE()" in jdbc.TABLE_LISTINGS[jdbc._dialect(mysql)]
     assert "CURRENT_SCHEMA" in jdbc.TABLE_LISTINGS[jdbc._dialect(postgres)]
     assert "CURRENT SCHEMA" in jdbc.TABLE_LISTINGS[jdbc._dialect(derby)]
-    assert jdbc.connection(mysql, {"user": "u"}) == {"user": "u", "zeroDateTimeBehavior": "CONVERT_TO_NULL"}
+    assert jdbc.connection(mysql, {"user": "u"}) == {"user": "u", "zeroDateTimeBehavior": "CONVERT_TO_NULL", "useCursorFetch": "true"}
     assert jdbc.connection(derby, {"user": "u"}) == {"user": "u"}
 
 
