@@ -13,11 +13,13 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ranking import rank_all
+
 HELD_OUT_PERCENT = 20
 
 
@@ -35,12 +37,9 @@ def in_train(key: Column, held_out_percent: int = HELD_OUT_PERCENT) -> Column:
 def category_index(df: DataFrame, column: str, index_col: str) -> DataFrame:
     """(column, count, index_col): each non-NULL value numbered by falling frequency,
     ties by value ascending, as a classifier's category index."""
-    present = df.where(F.col(column).isNotNull())
-    indexer = StringIndexer(
-        inputCol=column, outputCol=index_col, stringOrderType="frequencyDesc", handleInvalid="skip"
-    ).fit(present)
-    counts = present.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
-    return indexer.transform(counts).select(column, "count", index_col)
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("count"))
+    ranked = rank_all(counts, [F.col("count").desc(), F.col(column)], index_col)
+    return ranked.select(column, "count", (F.col(index_col) - 1).cast("double").alias(index_col))
 
 
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -79,8 +78,8 @@ def fit_forest(
 
     The label and the `categorical` features are numbered by falling frequency, the
     features assembled into a vector, a forest of `trees` trees fitted (Spark's defaults
-    otherwise: depth 5, Gini impurity, and 32 bins unless a category has more values), and predictions mapped back to label
-    strings in `prediction_col`. The training rows are persisted during the fit.
+    otherwise: depth 5, Gini impurity), and predictions mapped back to label strings in
+    `prediction_col`. Two training rows are enough, however many values a category has. The training rows are persisted during the fit.
     """
     if label in features or label in categorical:
         raise ValueError(f"the label {label!r} cannot also be a feature")
@@ -91,19 +90,20 @@ def fit_forest(
         ).fit(train)
         stages = [label_model]
         inputs = list(features)
-        # A category needs a bin for each of its values, and one for unseen values.
-        sizes = [0, *(train.select(c).distinct().count() + 1 for c in categorical)]
         for c in categorical:
             stages.append(
                 StringIndexer(
                     inputCol=c, outputCol=f"_{c}_index", stringOrderType="frequencyDesc", handleInvalid="keep"
                 )
             )
-            inputs.append(f"_{c}_index")
+            # One 0/1 column a value: a category as such would need at least as many training
+            # rows as it has values.
+            stages.append(OneHotEncoder(inputCol=f"_{c}_index", outputCol=f"_{c}_flags", dropLast=False))
+            inputs.append(f"_{c}_flags")
         stages.append(VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="skip"))
         stages.append(
             RandomForestClassifier(
-                labelCol="_label", featuresCol="_features", numTrees=trees, seed=seed, maxBins=max(32, *sizes),
+                labelCol="_label", featuresCol="_features", numTrees=trees, seed=seed,
                 predictionCol="_prediction", rawPredictionCol="_raw", probabilityCol="_probability",
             )
         )

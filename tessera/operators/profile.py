@@ -63,7 +63,7 @@ def table_profile(
         dtype = df.schema[name].dataType
         c = F.col(f"`{name}`")
         stats.append(F.count(c).alias(f"nn{i}"))
-        distinct += [F.count_distinct(c).alias(f"dc{i}"), F.max(c.isNull().cast("int")).alias(f"hn{i}")]
+        distinct.append(F.count_distinct(c).alias(f"dc{i}"))
         if isinstance(dtype, _FLOATING):
             stats.append(F.count_if(F.isnan(c)).alias(f"nan{i}"))
             value = F.when(~F.isnan(c), c.cast("double"))
@@ -99,16 +99,13 @@ def table_profile(
     per_column_distinct = None
     for start in range(0, len(columns), distinct_batch):
         batch = list(enumerate(columns))[start:start + distinct_batch]
-        aggs = [a for i, _ in batch for a in distinct[2 * i:2 * i + 2]]
-        part = df.agg(*aggs).select(
+        part = df.agg(*distinct[start:start + distinct_batch]).select(
             F.inline(
                 F.array(
                     *[
                         F.struct(
                             F.lit(name).alias("column_name"),
-                            (F.col(f"dc{i}") + F.coalesce(F.col(f"hn{i}"), F.lit(0)))
-                            .cast("long")
-                            .alias("distinct_count"),
+                            F.col(f"dc{i}").alias("values"),
                         )
                         for i, name in batch
                     ]
@@ -124,7 +121,7 @@ def table_profile(
         "non_null",
         (F.col("rows") - F.col("non_null")).alias("null_count"),
         "nan_count",
-        "distinct_count",
+        (F.col("values") + (F.col("non_null") < F.col("rows")).cast("long")).alias("distinct_count"),
         "mean",
         "stddev",
         "min",

@@ -105,3 +105,12 @@ def test_forest_evaluation_agrees_with_predictions(spark, data_root):
     assert abs(row["majority_accuracy"] - baseline) < 1e-9
     assert row["accuracy"] > row["majority_accuracy"]
     assert 0 < row["weighted_f1"] <= 1
+
+
+def test_a_forest_fits_as_many_categories_as_rows(spark):
+    from tessera.operators.classify import fit_forest, predict
+
+    rows = spark.createDataFrame([(i, float(i), f"s{i}", "ab"[i % 2]) for i in range(6)], "id long, score double, status string, genre string")
+    for n in (2, 6):
+        model = fit_forest(rows.where(F.col("id") < n), "genre", ["score"], categorical=["status"])
+        assert predict(model, rows, ["id"]).where("predicted in ('a', 'b')").count() == 6

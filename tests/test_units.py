@@ -291,14 +291,22 @@ def test_hot_keys_join_apart_and_match_a_plain_join(spark):
     reviews = [(i, 7 if i % 3 == 0 else i % 50, float(i)) for i in range(3000)] + [(9999, None, 1.0)]
     big = spark.createDataFrame(reviews, "review_id long, album_id long, score double").repartition(5)
     small = spark.createDataFrame([(a, f"t{a}") for a in range(0, 60, 2)], "album_id long, title string")
-    assert hot_keys(big, "album_id", min_share=0.1)[0] == 7
-    got = join_splitting_hot_keys(big, small, "album_id")
-    plain = big.join(small, "album_id")
-    assert sorted(got.collect()) == sorted(plain.select(*got.columns).collect())
+    assert [r[0] for r in hot_keys(big, "album_id", tasks=10).collect()] == [7]
+    for how in ("inner", "left"):
+        got = join_splitting_hot_keys(big, small, "album_id", how, tasks=10)
+        plain = big.join(small, "album_id", how)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, plain.select(*got.columns).collect()))
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
 
 
+def test_a_key_with_one_row_in_a_hundred_is_split(spark):
+    from tessera.operators.joins import hot_keys
+
+    rows = spark.range(10000).select(F.when(F.col("id") < 90, -1).otherwise(F.col("id")).alias("k"))
+    assert [r[0] for r in hot_keys(rows, "k").collect()] == [-1]
+
+
 def test_largest_distinct_keys_with_a_third_of_rows_copied(spark):
     from tessera.operators.ranking import largest_distinct_keys
 
@@ -330,7 +338,7 @@ def test_text_columns_get_varchar_sized_to_the_data(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     names = spark.createDataFrame([(1, "writer"), (2, "Ωmega engineer")], "id long, name string")
-    assert jdbc.text_column_types(names) == {"name": "VARCHAR(14)"}
+    assert jdbc.text_column_types(names, 16000) == {"name": "VARCHAR(14)"}
     jdbc.write_table(names, url, "occupations", props)
     too_long = spark.createDataFrame([(3, "x" * 15)], "id long, name string")
     with pytest.raises(Exception):
