@@ -59,9 +59,14 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
         (F.col("seen") + i + 1).alias("number"), F.col("number").alias("turn"), p["kind"].alias("kind"), p["ref"].alias("ref"),
         (F.coalesce(per_unit[p["kind"]], F.lit(0)) * F.coalesce(p["units"], F.lit(0))).alias("tokens"))))
     place = lambda i: F.col("seen") + F.size(F.filter(F.slice("parts", 1, i + 1), attached))
-    content = F.array_join(F.transform("parts", lambda p, i: F.when(
-        attached(p), F.concat(F.lit("<|"), p["kind"], F.lit(":"), place(i), F.lit("|>")))
-        .otherwise(escape(F.coalesce(p["text"], F.lit(""))))), "")
+    # Neighbouring texts are escaped as one, or a control string could hide across their border.
+    pieces = F.transform("parts", lambda p, i: F.struct(
+        F.when(attached(p), F.concat(F.lit("<|"), p["kind"], F.lit(":"), place(i), F.lit("|>"))).alias("mark"), F.coalesce(p["text"], F.lit("")).alias("text")))
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    content = F.aggregate(pieces, start, lambda so_far, p: F.when(p["mark"].isNull(), F.struct(
+        so_far["done"].alias("done"), F.concat(so_far["open"], p["text"]).alias("open"))).otherwise(F.struct(
+            F.concat(so_far["done"], escape(so_far["open"]), p["mark"]).alias("done"), F.lit("").alias("open"))),
+        lambda so_far: F.concat(so_far["done"], escape(so_far["open"])))
     rows = rows.withColumn("head", F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT))).withColumn("content", content)
     rows = rows.withColumn("written", F.concat("head", "content", F.lit(END)))
     rows = rows.withColumn("start", F.coalesce(F.sum(F.length("written")).over(before), F.lit(0)))
