@@ -16,10 +16,15 @@ from tessera.functions.text import STOP_TOKENS, keep_token, split_tokens
 from tessera.operators.ranking import top_k
 
 
+def tokens_with(df: DataFrame, text: str, keep: Sequence[str], stop: Sequence[str] = STOP_TOKENS) -> DataFrame:
+    """The `keep` columns with each kept token (column `word`) of every non-NULL text."""
+    words = df.select(*keep, F.explode(split_tokens(F.col(text))).alias("word"))
+    return words.where(keep_token(F.col("word"), stop))
+
+
 def tokens(df: DataFrame, text: str, stop: Sequence[str] = STOP_TOKENS) -> DataFrame:
     """One row per kept token (column `word`) of every non-NULL text, tokenised per row."""
-    words = df.select(F.explode(split_tokens(F.col(text))).alias("word"))
-    return words.where(keep_token(F.col("word"), stop))
+    return tokens_with(df, text, [], stop)
 
 
 def word_counts(df: DataFrame, text: str, stop: Sequence[str] = STOP_TOKENS) -> DataFrame:
@@ -32,6 +37,30 @@ def top_words(counts: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, [F.col("count").desc(), F.col("word").asc()], k)
 
 
+def telling_words(counts: DataFrame, group: str, k: int = 20) -> DataFrame:
+    """(group, rank, word, occurrences, score): the k words that set each group's texts apart.
+
+    `counts` has one row per group and word. The score is the log-likelihood ratio of the
+    word's frequency in the group and outside of it: twice the sum of O * ln(O / E) over the
+    occurrences O of the word and of all others, inside and outside, where E is what equal
+    frequencies would give. Only words more frequent inside count. Ties go by word.
+    """
+    total = counts.agg(F.sum("occurrences").cast("double")).scalar()
+    inside = counts.groupBy(group).agg(F.sum("occurrences").cast("double").alias("inside"))
+    words = counts.groupBy("word").agg(F.sum("occurrences").cast("double").alias("everywhere"))
+    rows = counts.join(words, "word").join(inside, group).withColumn("total", total)
+    outside, a = F.col("total") - F.col("inside"), F.col("occurrences").cast("double")
+    b, c = F.col("everywhere") - a, F.col("inside") - a
+    others = F.col("total") - F.col("everywhere")
+    part = lambda seen, row, column: F.when(seen > 0, seen * F.ln(seen * F.col("total") / (row * column))).otherwise(0.0)
+    score = 2 * (part(a, F.col("everywhere"), F.col("inside")) + part(b, F.col("everywhere"), outside)
+                 + part(c, others, F.col("inside")) + part(others - c, others, outside))
+    rows = rows.where((outside > 0) & (a * outside > b * F.col("inside"))).withColumn("score", score)
+    # Rounding keeps words with equal counts tied, whatever order their sums were worked out in.
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.round("score", 6).desc(), "word"))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k).select(group, "rank", "word", "occurrences", "score")
+
+
 def report_lines(top: DataFrame) -> DataFrame:
     """(rank, line) with line = '[word] ==> count'."""
     line = F.format_string("[%s] ==> %d", F.col("word"), F.col("count"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.classify import (
@@ -263,22 +263,35 @@ def review_approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFra
     return approx_distinct_counts(load(spark, data_dir, "band_reviews"))
 
 
-def band_activity_by_year(spark: SparkSession, data_dir: str, present: int = 2020) -> DataFrame:
+# The year that 'present' stands for in the bands' active years.
+PRESENT = 2020
+
+
+def active_spans(column: str, present: int = PRESENT) -> Column:
+    """The spans of years of a text such as '1991, 1993-1995, 2001-present': (first, last, still).
+
+    A span of any other form, or one that ends before it begins, is left out. NULL has none.
+    """
+    form = r"(?i)\A\s*([0-9]{4})(?:-([0-9]{4}|present))?\s*\z"
+
+    def span(text: Column) -> Column:
+        first, last = F.regexp_extract(text, form, 1), F.regexp_extract(text, form, 2)
+        start, still = first.try_cast("int"), F.lower(last) == "present"
+        end = F.when(last == "", start).when(still, present).otherwise(last.try_cast("int"))
+        return F.struct(start.alias("first"), end.alias("last"), still.alias("still"))
+
+    return F.filter(F.transform(F.split(F.coalesce(column, F.lit("")), ","), span), lambda s: s["first"] <= s["last"])
+
+
+def band_activity_by_year(spark: SparkSession, data_dir: str, present: int = PRESENT) -> DataFrame:
     """(year, active_bands, formed_bands, albums) for each year in which any of them is above 0.
 
     A band is active in the years its spans cover: '1991', '1991-1993' or '1991-present',
     separated by commas. A span of any other form, or one that ends first, covers none.
     """
     bands, albums = load(spark, data_dir, "bands"), load(spark, data_dir, "albums")
-    span = r"(?i)\A\s*([0-9]{4})(?:-([0-9]{4}|present))?\s*\z"
-
-    def years(text):
-        first, last = F.regexp_extract(text, span, 1), F.regexp_extract(text, span, 2)
-        start = first.try_cast("int")
-        end = F.when(last == "", start).when(F.lower(last) == "present", present).otherwise(last.try_cast("int"))
-        return F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<int>"))
-
-    active = bands.select(F.explode(F.array_distinct(F.flatten(F.transform(F.split("active", ","), years)))).alias("year"))
+    covered = F.flatten(F.transform(active_spans("active", present), lambda s: F.sequence(s["first"], s["last"])))
+    active = bands.select(F.explode(F.array_distinct(covered)).alias("year"))
     parts = {"active_bands": active, "formed_bands": bands.select(F.col("formed_in").alias("year")), "albums": albums.select("year")}
     events = reduce(DataFrame.unionByName, [df.select("year", F.lit(name).alias("what")) for name, df in parts.items()])
     return events.where(F.col("year").isNotNull()).groupBy("year").agg(

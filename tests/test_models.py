@@ -114,3 +114,24 @@ def test_a_forest_fits_as_many_categories_as_rows(spark):
     for n in (2, 6):
         model = fit_forest(rows.where(F.col("id") < n), "genre", ["score"], categorical=["status"])
         assert predict(model, rows, ["id"]).where("predicted in ('a', 'b')").count() == 6
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_profiles_follow_arriving_files(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    got = {(r["month"], r["column_name"]): r for r in ratings.ratings_profile_updates(spark, data_dir).collect()}
+    _, months = duck(data_dir, "SELECT DISTINCT CAST(DATE_TRUNC('month', released_at) AS DATE) FROM movie_ratings")
+    assert len(got) == 5 * len(months)
+    for month, in months:
+        upto = "TRUE" if month is None else f"released_at < DATE '{month}' + INTERVAL 1 MONTH"
+        for column in ["id", "user_id", "movie_id", "rating", "released_at"]:
+            _, values = duck(data_dir, f"SELECT {column} FROM movie_ratings WHERE {upto} ORDER BY 1")
+            row, known = got[month, column], [v for v, in values if v is not None]
+            assert (row["rows"], row["null_count"]) == (len(values), len(values) - len(known))
+            assert abs(row["distinct_count"] - len(set(known))) <= max(2, 0.05 * len(set(known)))
+            if column == "released_at" or not known:
+                assert row["median"] is None
+                continue
+            ranks = [i for i, v in enumerate(known, 1) if v == row["median"]]
+            middle, slack = math.ceil(len(known) / 2), math.ceil(0.01 * len(known))
+            assert ranks and ranks[0] <= middle + slack and ranks[-1] >= middle - slack
