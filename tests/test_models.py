@@ -120,13 +120,14 @@ def test_a_forest_fits_as_many_categories_as_rows(spark):
 def test_profiles_follow_arriving_files(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     got = {(r["month"], r["column_name"]): r for r in ratings.ratings_profile_updates(spark, data_dir).collect()}
-    _, months = duck(data_dir, "SELECT DISTINCT CAST(DATE_TRUNC('month', released_at) AS DATE) FROM movie_ratings")
+    columns = ["id", "user_id", "movie_id", "rating", "released_at"]
+    _, rows = duck(data_dir, f"SELECT CAST(DATE_TRUNC('month', released_at) AS DATE), {', '.join(columns)} FROM movie_ratings")
+    months = {r[0] for r in rows}
     assert len(got) == 5 * len(months)
-    for month, in months:
-        upto = "TRUE" if month is None else f"released_at < DATE '{month}' + INTERVAL 1 MONTH"
-        for column in ["id", "user_id", "movie_id", "rating", "released_at"]:
-            _, values = duck(data_dir, f"SELECT {column} FROM movie_ratings WHERE {upto} ORDER BY 1")
-            row, known = got[month, column], [v for v, in values if v is not None]
+    for month in months:
+        upto = [r[1:] for r in rows if month is None or (r[0] is not None and r[0] <= month)]
+        for column, values in zip(columns, zip(*upto)):
+            row, known = got[month, column], sorted(v for v in values if v is not None)
             assert (row["rows"], row["null_count"]) == (len(values), len(values) - len(known))
             assert abs(row["distinct_count"] - len(set(known))) <= max(2, 0.05 * len(set(known)))
             if column == "released_at" or not known:
