@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tessera.llm import bpe, chat, counts, fingerprints, near_copies, packing, pages, passages, quality, rules
+from tessera.llm import bpe, chat, counts, fingerprints, near_copies, neighbours, packing, pages, passages, quality, rules
 from tessera.llm.arrays import Texts
 from tessera.llm.darts import signatures
 from tessera.llm.queries import tokenizer_path
@@ -264,3 +264,17 @@ def test_texts_in_parts_cannot_forge_turns(spark):
     made = spark.createDataFrame(rows, "conv_id long, turn long, role string, parts array<struct<kind string, text string, ref string, units long>>")
     said = chat.format_conversations(made).select("conv_id", F.transform(chat.turns_of(F.col("formatted")), chat.read_turn).alias("said")).collect()
     assert {r["conv_id"]: [tuple(t) for t in r["said"]] for r in said} == {i: [("user", "".join(t or "" for t in texts))] for i, texts in enumerate(turns)}
+
+
+def test_outlying_ids_do_not_crowd_a_range(spark):
+    docs = spark.range(5000).union(spark.range(10**15, 10**15 + 1)).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    placed = neighbours.place(docs)
+    assert placed.groupBy("part").count().agg(F.max("count")).first()[0] <= neighbours.NEAR + 1
+    found = {r["doc_id"]: r["next"]["text"] for r in neighbours.with_next(placed, ["text"]).collect()}
+    assert found == {i: str(i - 1) for i in range(1, 5000)} | {10**15: "4999", 0: str(10**15)}
+
+
+def test_packed_texts_come_back(spark, odd_rows):
+    rows = odd_rows.select("doc_id", "text").repartition(2)
+    packed = bpe.map_texts(rows, "text", "packed binary", lambda: lambda texts: [neighbours.pack(texts)])
+    assert {r["text"] or "": r["packed"] for r in neighbours.unpack(packed, ["packed"]).collect()} == {t or "": t or "" for t in ODD}
