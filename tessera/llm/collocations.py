@@ -25,7 +25,7 @@ from tessera.llm.groups import land
 PIECE_ENDS, WORD_ENDS = b".,;:!?\n\x0b\x0c\r", b" \t"
 NO_LANGUAGE = "und"
 # Text counted together in a task, and text that one group of phrases stems from, in bytes.
-_CHUNK_BYTES, _GROUP_BYTES = 6 << 20, 8 << 20
+_CHUNK_BYTES, _GROUP_BYTES = 4 << 20, 8 << 20
 # Words numbered together; keys hold the number of a phrase and of the word after it.
 _CHUNK_WORDS, _BITS = 1 << 20, 21
 _TABLE = np.array([10 if b in PIECE_ENDS else 32 if b in WORD_ENDS else b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
