@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tessera.plans import airline, bands, ingest, ratings, titles
+from tessera.plans import airline, bands, genres, ingest, ratings, recommendations, titles
 
 JOBS = {
     name: getattr(module, name)
@@ -41,9 +41,12 @@ JOBS = {
         (ratings, [
             "movie_rating_stats", "movie_most_rated", "rating_value_counts", "ratings_profile",
             "rating_year_crosstab", "occupation_mean_ratings", "ratings_approx_distinct_users",
-            "ratings_tail_rows", "ratings_delimited_export", "movie_monthly_chart",
+            "ratings_tail_rows", "ratings_delimited_export", "movie_monthly_chart", "movie_user_retention",
+            "ratings_profile_updates",
         ]),
-        (ingest, ["movie_tsv_tables"]),
+        (recommendations, ["movie_rating_predictions", "movie_recommendations", "movie_also_liked", "movie_fair_scores"]),
+        (genres, ["genre_review_words", "band_survival"]),
+        (ingest, ["movie_tsv_tables", "import_dangling_rows"]),
     ]
     for name in names
 }
