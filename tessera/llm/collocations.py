@@ -113,6 +113,8 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, text: str = "text",
             if sizes[most] > _CHUNK_BYTES or sum(sizes.values()) > 4 * _CHUNK_BYTES:
                 del sizes[most]
                 yield from _blocks(most, held.pop(most), longest, n_groups)
+                # Chunks leave large gaps behind, which Arrow would keep for itself.
+                pa.default_memory_pool().release_unused()
         for value, own in held.items():
             yield from _blocks(value, own, longest, n_groups)
 
