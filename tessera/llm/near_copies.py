@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm.arrays import Texts, map_texts, mix
 from tessera.llm.darts import signatures
-from tessera.llm.groups import land, similar_groups
+from tessera.llm.groups import similar_groups
+from tessera.session import land
 
 SHINGLE, THRESHOLD = 5, 0.8
 # 16 bands of 4: a pair at the threshold shares one with probability 0.9998.

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.arrays import Texts, Words, groups as text_groups, mix
-from tessera.llm.groups import land, similar_groups
+from tessera.llm.groups import similar_groups
+from tessera.session import land
 
 SHINGLE, THRESHOLD = 5, 0.8
 # 10 bands of 3: a pair at the threshold shares one with probability 0.999, equal ones always.
