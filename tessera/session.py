@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Where `land` wrote each table still in use.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet dataset `name` inside `data_dir`."""
@@ -48,4 +52,14 @@ def land(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the shared folder and read it back, so a lost executor loses nothing."""
     path = fresh_folder(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    landed = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[landed] = path
+    return landed
+
+
+def forget(landed: DataFrame) -> None:
+    """Remove the files of a table that `land` wrote and that nothing reads any more."""
+    path = _folders.pop(landed)
+    sc = landed.sparkSession.sparkContext
+    place = sc._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(sc._jsc.hadoopConfiguration()).delete(place, True)
