@@ -2,11 +2,11 @@
 
 Buckets may be large: no pair within one is listed wholesale. In every round, a few leaders
 of each bucket are compared with the items not yet connected to them; items that turn out
-connected need no comparison among themselves. Only items that stay unlike all leaders
-meet more of them, so large buckets of dissimilar items should be rare: band accordingly. A
-round's leaders have met everyone left, so
+connected need no comparison among themselves. A round's leaders have met everyone left, so
 they drop out, and the search ends when every bucket holds a single group or item: by then
-no similar pair with a common bucket is left unconnected.
+no similar pair with a common bucket is left unconnected. After the first rounds the items
+left are mostly unlike, and then only those meet that also share one of their rarest members,
+as any similar pair does (`rare_members`).
 """
 
 from __future__ import annotations
@@ -15,14 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import land
+from tessera.session import forget, land
 
-# Leaders of a bucket in each round. One a round while groups still grow together, then ever
-# more for what is left, which is mostly unlike.
-FIRST_ROUNDS, MORE_LEADERS = 4, 4
+# Rounds in which all items of a bucket meet its leader, while groups still grow together; and
+# how many times more leaders each round after the first among rare members has.
+FIRST_ROUNDS, MORE_LEADERS = 2, 4
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def components(links: DataFrame) -> DataFrame:
         large = large.unionByName(least.where("least < a").select("a", F.col("least").alias("b"))).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b"))
-        links = land(small.where("a <> b").distinct(), "links")
+        old, links = links, land(small.where("a <> b").distinct(), "links")
+        forget(old)
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return links.select(F.col("a").alias("item"), F.col("b").alias("group")).unionByName(links.select(F.col("b").alias("item"), F.col("b").alias("group")).distinct())
@@ -71,6 +72,28 @@ def jaccard(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "a long, b long, similarity double")
 
 
+def rare_members(items: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Entries (bucket, item, size, left): the members by which similar items must meet.
+
+    Order all members by how few of `items` hold them. The first one that two items share has at
+    least as many members after it in each as they can share at all, so only an item's rarest
+    members need a bucket; those of no other item need none. `left` counts the item's members from
+    that one on that others hold too.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, packed in enumerate(batch.column("members")):
+                members = np.frombuffer(packed.as_py(), "<u4").astype(np.int64)
+                if len(members):
+                    item = batch.column("item").slice(i, 1).take(pa.array(np.zeros(len(members), np.int32)))
+                    yield pa.RecordBatch.from_arrays([item, pa.array(np.full(len(members), len(members))), pa.array(members)], names=["item", "size", "bucket"])
+
+    held = sets.join(items, "item", "left_semi").select("item", "members").mapInArrow(run, "item long, size long, bucket long")
+    holders = held.groupBy("bucket").agg(F.count("*").alias("holders")).where("holders > 1")
+    order = Window.partitionBy("item").orderBy(F.desc("holders"), F.desc("bucket"))
+    return held.join(holders, "bucket").withColumn("left", F.row_number().over(order)).where(F.col("left") >= threshold * F.col("size")).drop("holders")
+
+
 def similar_groups(entries: DataFrame, sets_of, threshold: float) -> tuple[DataFrame, DataFrame]:
     """Links (a, b, similarity) and groups (item, group) of the similar items.
 
@@ -80,25 +103,43 @@ def similar_groups(entries: DataFrame, sets_of, threshold: float) -> tuple[DataF
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = land(entries.join(sizes, "bucket"), "entries")
     # The item that meets most others leads first: it is likely the one the others stem from.
-    weight = shared.groupBy("item").agg(F.sum("size").alias("weight"))
-    weight = land(weight, "weights")
+    weight = land(shared.groupBy("item").agg(F.sum("size").cast("double").alias("weight")), "weights")
     sets = land(sets_of(weight.select("item")), "sets")
-    rest = shared.join(weight, "item").select("bucket", "item", "weight", F.col("item").alias("group"))
+    about = weight.join(sets.select("item", (F.length("members") / 4).cast("long").alias("size")), "item")
+    rest = shared.drop("size").join(about, "item").select("bucket", "item", "weight", "size", F.col("size").alias("left"), F.col("item").alias("group"))
     links, groups, slots, done = None, None, 1, 0
     while True:
         slot = F.pmod(F.xxhash64("item"), F.lit(slots))
-        leaders = rest.groupBy("bucket", slot.alias("slot")).agg(F.max(F.struct("weight", "item", "group")).alias("leader")).select("bucket", "leader")
-        met = rest.join(leaders, "bucket").where((F.col("group") != F.col("leader.group")))
+        leaders = rest.groupBy("bucket", slot.alias("slot")).agg(F.max(F.struct("weight", "item", "group", "size", "left")).alias("leader")).select("bucket", "leader")
+        # Two sets of these sizes are similar only if they share this many members.
+        needed = threshold / (1 + threshold) * (F.col("size") + F.col("leader.size")) - 1e-6
+        met = rest.join(leaders, "bucket").where((F.col("group") != F.col("leader.group")) & (F.least("left", "leader.left") >= needed))
         pairs = met.select(F.least("item", "leader.item").alias("a"), F.greatest("item", "leader.item").alias("b")).distinct()
         found = land(jaccard(pairs, sets).where(F.col("similarity") >= threshold), "similar")
         links = found if links is None else links.unionByName(found)
-        if groups is None or not found.isEmpty():
-            groups = components(links)
+        if groups is None:
+            groups = components(found)
+        elif not found.isEmpty():
+            groups = components(groups.select(F.col("item").alias("a"), F.col("group").alias("b")).unionByName(found.select("a", "b")))
         left = rest.join(leaders.select("bucket", F.col("leader.item").alias("item")), ["bucket", "item"], "left_anti").drop("group")
-        left = left.join(groups, "item", "left").withColumn("group", F.coalesce("group", "item"))
-        open_ones = left.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("bucket")
-        rest = land(left.join(open_ones, "bucket").select("bucket", "item", "weight", "group"), "entries")
+        done += 1
+        if done == FIRST_ROUNDS:
+            # What is left is mostly unlike: from here on, items must share a rare member too.
+            left = rare_members(_open(_grouped(left, groups)).select("item").distinct(), sets, threshold)
+            left = left.withColumn("weight", F.col("left") / F.col("size"))
+        elif done > FIRST_ROUNDS:
+            slots *= MORE_LEADERS
+        before, rest = rest, land(_open(_grouped(left, groups)), "entries")
+        forget(shared if done == 1 else before)
         if rest.isEmpty():
             return links, groups
-        done += 1
-        slots *= MORE_LEADERS if done >= FIRST_ROUNDS else 1
+
+
+def _grouped(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    return entries.join(groups, "item", "left").withColumn("group", F.coalesce("group", "item"))
+
+
+def _open(entries: DataFrame) -> DataFrame:
+    """Entries of the buckets that hold more than one group."""
+    several = entries.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("bucket")
+    return entries.join(several, "bucket").select("bucket", "item", "weight", "size", "left", "group")

@@ -1,7 +1,7 @@
 """Near-duplicate documents: dart-throwing MinHash signatures, banded and then verified.
 
-Two texts are near copies if the sets of their five-word shingles have a Jaccard similarity
-of 0.8 or more. Equal texts count once on the way, so a text copied a million times costs no
+Two texts are near copies if their five-word shingles, weighted by how often each occurs, have
+a Jaccard similarity of 0.8 or more. Equal texts count once on the way, so a text copied a million times costs no
 more than its own row; only texts that share a band of their signatures are compared.
 """
 
@@ -43,16 +43,23 @@ def shingle_sets(texts: Texts, size: int = SHINGLE) -> tuple[np.ndarray, np.ndar
 
 
 def packed_sets(texts: Texts, size: int = SHINGLE) -> list[bytes]:
-    """Each text's shingles as sorted, distinct, packed unsigned 32-bit hashes."""
-    rows, keys, _ = shingle_sets(texts, size)
+    """Each text's shingles as sorted, distinct, packed unsigned 32-bit hashes.
+
+    A shingle's second and later occurrences have hashes of their own, so what two texts share
+    is weighted by the counts in both.
+    """
+    rows, keys, counts = shingle_sets(texts, size)
+    rows, keys = np.repeat(rows, counts), np.repeat(keys, counts)
+    nth = np.arange(len(keys)) - np.repeat(np.cumsum(counts) - counts, counts)
+    keys = np.where(nth > 0, mix(keys + nth.astype(np.uint64)), keys)
     bounds, short = np.searchsorted(rows, np.arange(len(texts) + 1)), (keys >> np.uint64(32)).astype("<u4")
     return [np.unique(short[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
 
 
-def band_keys(texts: Texts, bands: int, rows: int, by_count: bool) -> pa.Array:
+def band_keys(texts: Texts, bands: int, rows: int) -> pa.Array:
     """For each text the hashes of its signature's bands; none for a text without words."""
     of, keys, counts = shingle_sets(texts)
-    signs = signatures(of, keys, counts.astype(float) if by_count else np.ones(len(keys)), len(texts), bands * rows)
+    signs = signatures(of, keys, counts.astype(float), len(texts), bands * rows)
     total = np.zeros((len(texts), bands), np.uint64)
     for i in range(rows):
         total = mix(total + signs[:, i::rows] + np.arange(bands, dtype=np.uint64))
@@ -62,17 +69,17 @@ def band_keys(texts: Texts, bands: int, rows: int, by_count: bool) -> pa.Array:
 
 
 def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD,
-                      bands: int = BANDS, rows: int = ROWS, by_count: bool = False) -> DataFrame:
+                      bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """(key, class_id, n_links_checked, copies) for every row of `docs`.
 
     The class is the smallest id in the group; a text without near copies is its own class.
     `n_links_checked` counts the different texts that were compared with the row's own and found
     similar; texts already known to be of one group are not compared, so there may be more.
-    `copies` counts the rows with exactly its text. NULL and empty texts equal each other. `by_count` weighs shingles
-    by how often they occur when candidates are searched. Rows with equal ids all stay.
+    `copies` counts the rows with exactly its text. NULL and empty texts equal each other. Rows with equal
+    ids all stay.
     """
     signed = map_texts(docs.select(F.col(key).alias("doc"), F.coalesce(text, F.lit("")).alias("body")).withColumn("content", F.md5("body")), "body", "bands array<long>",
-                       lambda: lambda texts: [band_keys(Texts.of(texts), bands, rows, by_count)], ["doc", "content"])
+                       lambda: lambda texts: [band_keys(Texts.of(texts), bands, rows)], ["doc", "content"])
     signed = land(signed, "signatures")
     texts = signed.groupBy("content").agg(F.min("doc").alias("item"), F.count("*").alias("copies"), F.min("bands").alias("bands"))
     texts = land(texts, "texts")
