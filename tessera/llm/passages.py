@@ -1,10 +1,9 @@
 """Passages that repeat across documents, word for word or slightly changed.
 
-Equal passages are found by windows of words, so they are recognised wherever they were
-pasted in, and to the word. For changed ones, paragraphs are banded by MinHash, and so are
-their sentences, as a passage may be part of a paragraph. Colliding ones are compared by exact
-Jaccard similarity, and connected ones form a class. The first document that holds a window or
-class keeps it; elsewhere, passages that are long enough are removed.
+Paragraphs are banded by MinHash, colliding ones are compared by exact Jaccard similarity, and
+connected ones form a class. Passages pasted into unlike paragraphs are found by windows of equal
+words, to the word; a few changed words between such windows do not end a passage. The first
+document that holds a class or window keeps it; elsewhere, passages that are long enough are removed.
 """
 
 from __future__ import annotations
@@ -19,34 +18,33 @@ from pyspark.sql import types as T
 
 from tessera.llm.arrays import Texts, Words, groups as text_groups, mix
 from tessera.llm.groups import similar_groups
-from tessera.session import land
+from tessera.session import forget, land
 
 SHINGLE, THRESHOLD = 5, 0.8
 # 10 bands of 3: a pair at the threshold shares one with probability 0.999, equal ones always.
 BANDS, ROWS = 10, 3
-PIECES = "paragraph boolean, number long, first long, start long, length long, n_words long, content long, bands array<long>"
+PIECES = "number long, first long, start long, length long, n_words long, content long, bands array<long>"
 # Windows are first told apart by the smallest hash among their runs of this many words.
 SPOT = 8
 # Bits that remember which of those hashes several documents have. Too few only cost time.
 SPOT_BITS = 1 << 26
-_ENDS = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
+# Words that may differ between two equal runs of at least half a shortest passage (15 words)
+# each: four fifths of the whole are then still equal.
+GAP = 7
 
 
-def pieces(texts: Texts, paragraphs: bool) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Fields of each paragraph or sentence with at least a shingle of words, and all their shingles.
+def pieces(texts: Texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Fields of each paragraph (a line) with at least a shingle of words, and all their shingles.
 
-    A paragraph is a line. A sentence ends at a line's end or after a word with a full stop,
-    exclamation or question mark. Returned are (text, number in it, number of its first word, start, end,
-    words, content hash), with starts and ends in bytes, the shingles, and the place of each
-    piece's first one.
+    Returned are (text, number in it, number of its first word, start, end, words, content
+    hash), with starts and ends in bytes, the shingles, and the place of each paragraph's first one.
     """
     words = texts.words()
     if not len(words):
         return [np.empty(0, np.int64)] * 7, np.empty(0, np.uint64), np.empty(0, np.int64)
     lines = np.concatenate([[0], np.cumsum(texts.data == 10)])[words.starts]
-    last = _ENDS[texts.data[words.ends - 1]] & (not paragraphs)
-    last[:-1] |= (lines[1:] != lines[:-1]) | (words.rows[1:] != words.rows[:-1])
-    last[-1] = True
+    last = np.ones(len(words), bool)
+    last[:-1] = (lines[1:] != lines[:-1]) | (words.rows[1:] != words.rows[:-1])
     ends = np.flatnonzero(last)
     starts = np.concatenate([[0], ends[:-1] + 1])
     long_enough = ends - starts + 1 >= SHINGLE
@@ -64,39 +62,37 @@ def pieces(texts: Texts, paragraphs: bool) -> tuple[list[np.ndarray], np.ndarray
 
 
 def index_pieces(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """A row (doc and the fields of PIECES) per paragraph and sentence; starts and lengths in code points."""
+    """A row (doc and the fields of PIECES) per paragraph; starts and lengths in code points."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_groups(batch, text):
                 texts = Texts.of(part.column(text))
                 chars = np.concatenate([[0], np.cumsum(texts.characters())])
-                for paragraphs in (True, False):
-                    (rows, number, first, low, high, n_words, content), shingles, places = pieces(texts, paragraphs)
-                    if not len(rows):
-                        continue
-                    signs = [np.minimum.reduceat(mix(shingles + np.uint64(i + 1)), places) for i in range(BANDS * ROWS)]
-                    bands = np.stack([sum(mix(s + np.uint64(i)) for i, s in enumerate(signs[b * ROWS:(b + 1) * ROWS])) for b in range(BANDS)], axis=1)
-                    bands = pa.ListArray.from_arrays(pa.array(np.arange(0, BANDS * len(rows) + 1, BANDS, dtype=np.int32)), pa.array(bands.astype(np.int64).ravel()))
-                    fields = [np.full(len(rows), paragraphs), number, first, chars[low] - chars[texts.offsets[rows]], chars[high] - chars[low], n_words, content.astype(np.int64)]
-                    yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(rows)), *map(pa.array, fields), bands],
-                                                     names=["doc", "paragraph", "number", "first", "start", "length", "n_words", "content", "bands"])
+                (rows, number, first, low, high, n_words, content), shingles, places = pieces(texts)
+                if not len(rows):
+                    continue
+                signs = [np.minimum.reduceat(mix(shingles + np.uint64(i + 1)), places) for i in range(BANDS * ROWS)]
+                bands = np.stack([sum(mix(s + np.uint64(i)) for i, s in enumerate(signs[b * ROWS:(b + 1) * ROWS])) for b in range(BANDS)], axis=1)
+                bands = pa.ListArray.from_arrays(pa.array(np.arange(0, BANDS * len(rows) + 1, BANDS, dtype=np.int32)), pa.array(bands.astype(np.int64).ravel()))
+                fields = [number, first, chars[low] - chars[texts.offsets[rows]], chars[high] - chars[low], n_words, content.astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(rows)), *map(pa.array, fields), bands],
+                                                 names=["doc", "number", "first", "start", "length", "n_words", "content", "bands"])
 
     schema = T.StructType([T.StructField("doc", docs.schema[key].dataType), *T.StructType.fromDDL(PIECES)])
     return docs.select(key, text).mapInArrow(run, schema)
 
 
-def _piece_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
+def _piece_sets(docs: DataFrame, text: str) -> DataFrame:
     """(item, members) for the pieces of each row whose content hash is in `wanted`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_groups(batch, text):
-                texts, found = Texts.of(part.column(text)), {}
+                texts = Texts.of(part.column(text))
                 wanted = {(i, c) for i, row in enumerate(part.column("wanted").to_pylist()) for c in row}
-                for paragraphs in (True, False):
-                    (rows, *_, content), shingles, places = pieces(texts, paragraphs)
-                    ends = np.append(places[1:], len(shingles))
-                    found |= {c: np.unique((shingles[a:b] >> np.uint64(32)).astype("<u4")).tobytes()
-                              for r, c, a, b in zip(rows.tolist(), content.astype(np.int64).tolist(), places, ends) if (r, c) in wanted and c not in found}
+                (rows, *_, content), shingles, places = pieces(texts)
+                ends = np.append(places[1:], len(shingles))
+                found = {c: np.unique((shingles[a:b] >> np.uint64(32)).astype("<u4")).tobytes()
+                         for r, c, a, b in zip(rows.tolist(), content.astype(np.int64).tolist(), places, ends) if (r, c) in wanted}
                 yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())], names=["item", "members"])
 
     return docs.select(text, "wanted").mapInArrow(run, "item long, members binary")
@@ -171,14 +167,17 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """(key, start, length, n_words, removed, kept_in) for each passage shared by documents.
 
     A passage is a stretch of `min_words` words or more that other documents have too: the
-    same words in a row, wherever they begin and end, or a run of similar paragraphs or
-    sentences, which those shorter than a shingle do not interrupt. Where such stretches meet or overlap they
-    are one passage. The document with the smallest id keeps what is shared (`removed` is
-    false there); `kept_in` names the keeper of the passage's beginning. Repetition within one
-    document, NULL and empty texts give no rows. Rows with the same id count as one document.
+    same words in a row, wherever they begin and end, or a run of similar paragraphs, which those
+    shorter than a shingle do not interrupt. Where such stretches overlap or have at most GAP words
+    between them they are one passage, so a passage with a changed word stays whole; each of its
+    equal runs has at least half of `min_words`. The document with the smallest id keeps what is
+    shared (`removed` is false there); `kept_in` names the keeper of the passage's beginning.
+    Repetition within one document, NULL and empty texts give no rows. Rows with the same id
+    count as one document. Other columns of `docs` play no part, whatever their names.
     A document can keep a passage whose beginning or end lies in a removed one.
     """
-    found = land(index_pieces(docs, key, text), "pieces")
+    docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    found = land(index_pieces(docs, "doc", "text"), "pieces")
     contents = found.groupBy("content").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.min("bands").alias("bands"))
     contents = land(contents, "contents")
     entries = contents.select(F.posexplode("bands").alias("band", "value"), F.col("content").alias("item"))
@@ -186,8 +185,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     def sets_of(items: DataFrame) -> DataFrame:
         held = contents.join(items, contents["content"] == items["item"], "left_semi")
-        wanted = land(held.groupBy("first").agg(F.collect_list("content").alias("wanted")), "wanted")
-        return _piece_sets(docs.join(wanted, docs[key] == wanted["first"]), key, text).dropDuplicates(["item"])
+        wanted = held.groupBy(F.col("first").alias("doc")).agg(F.collect_list("content").alias("wanted"))
+        return _piece_sets(docs.join(wanted, "doc"), "text").dropDuplicates(["item"])
 
     _, classes = similar_groups(entries, sets_of, threshold)
     named = contents.join(classes.withColumnRenamed("item", "content"), "content", "left").select(
@@ -195,14 +194,16 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     near = named.groupBy("class").agg(F.min("first").alias("keeper"), F.max("last").alias("other")).where("keeper <> other")
     shared = named.select("content", "class").join(near, "class").select("content", "keeper")
     rows = found.drop("bands").join(shared, "content").withColumn("removed", F.col("doc") != F.col("keeper"))
-    order = Window.partitionBy("doc", "removed", "paragraph").orderBy("number", "start")
-    runs = rows.withColumn("run", F.col("number") - F.row_number().over(order)).groupBy("doc", "removed", "paragraph", "run").agg(
+    order = Window.partitionBy("doc", "removed").orderBy("number", "start")
+    runs = land(rows.withColumn("run", F.col("number") - F.row_number().over(order)).groupBy("doc", "removed", "run").agg(
         F.min("first").alias("first"), F.max(F.col("first") + F.col("n_words") - 1).alias("last"),
-        F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end"), F.min_by("keeper", "start").alias("keeper"))
-    equal = equal_windows(docs, key, text, min_words).withColumn("removed", F.col("doc") != F.col("keeper"))
+        F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end"), F.min_by("keeper", "start").alias("keeper")), "runs")
+    forget(found)
+    forget(contents)
+    equal = equal_windows(docs, "doc", "text", (min_words + 1) // 2).withColumn("removed", F.col("doc") != F.col("keeper"))
     order = Window.partitionBy("doc", "removed").orderBy("first", "last")
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    parts = runs.drop("paragraph", "run").unionByName(equal).withColumn("apart", F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("long"))
+    parts = runs.drop("run").unionByName(equal).withColumn("apart", F.coalesce(F.col("first") > reached + 1 + GAP, F.lit(True)).cast("long"))
     whole = parts.withColumn("passage", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0))).groupBy("doc", "removed", "passage").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), (F.max("last") - F.min("first") + 1).alias("n_words"), F.min_by("keeper", "first").alias("kept_in"))
     return whole.where(F.col("n_words") >= min_words).select(

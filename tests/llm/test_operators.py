@@ -168,6 +168,35 @@ def test_paragraphs_with_a_changed_word_are_shared(spark):
     assert sorted((r["doc_id"], r["n_words"], r["removed"]) for r in found) == [(0, 60, False), (1, 60, True)]
 
 
+def test_changed_passages_inside_unlike_paragraphs_are_shared(spark):
+    # Made-up texts of one line each; the passage in them differs in its 31st word.
+    said = [f"w{i}" for i in range(60)]
+    rows = [(i, f"{words(80 + i, 90)} own{i} {' '.join(said[:30] + [w] + said[31:])} rest{i} {words(90 + i, 90)}", "x") for i, w in enumerate(["one", "other"])]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, wanted string")).collect()
+    assert sorted((r["doc_id"], r["n_words"], r["removed"]) for r in found) == [(0, 60, False), (1, 60, True)]
+
+
+def test_near_copies_lose_no_pair(spark):
+    # Made-up texts from a few templates, from which each differs in some words: many similar and
+    # many not quite similar pairs, compared one by one here.
+    r, texts = random.Random(11), []
+    for template in range(3):
+        base = words(100 + template, 150).split()
+        for _ in range(60):
+            changed = {r.randrange(150) for _ in range(r.randint(0, 6))}
+            texts.append(" ".join(f"x{r.random()}" if i in changed else w for i, w in enumerate(base)))
+    texts += [("a b c d e f g " * n).strip() for n in range(1, 12)]
+    group = {r["doc_id"]: r["class_id"] for r in near_copies.group_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    bags = [Counter(zip(*(t.split()[i:] for i in range(5)))) for t in texts]
+    lead = list(range(len(texts)))
+    for i, one in enumerate(bags):
+        for j in range(i):
+            if (one & bags[j]).total() >= 0.8 * (one | bags[j]).total() and lead[i] != lead[j]:
+                low, high = sorted((lead[i], lead[j]))
+                lead = [low if x == high else x for x in lead]
+    assert group == dict(enumerate(lead)) and 10 < len(set(lead)) < len(texts)
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     html = """<html><head><title>t</title><script>var a = "</p>";</script></head><body><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies.</div><article><h1>A title</h1><p><b>First &amp; long
