@@ -22,7 +22,7 @@ from tessera.session import forget, land
 
 # Rounds in which all items of a bucket meet its leader, while groups still grow together; and
 # how many times more leaders each round after the first among rare members has.
-FIRST_ROUNDS, MORE_LEADERS = 2, 4
+FIRST_ROUNDS, MORE_LEADERS = 2, 16
 
 
 def components(links: DataFrame) -> DataFrame:
