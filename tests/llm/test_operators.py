@@ -307,3 +307,12 @@ def test_packed_texts_come_back(spark, odd_rows):
     rows = odd_rows.select("doc_id", "text").repartition(2)
     packed = bpe.map_texts(rows, "text", "packed binary", lambda: lambda texts: [neighbours.pack(texts)])
     assert {r["text"] or "": r["packed"] for r in neighbours.unpack(packed, ["packed"]).collect()} == {t or "": t or "" for t in ODD}
+
+
+def test_stages_leave_further_columns_alone(spark):
+    # Made-up columns named like those the stages add for themselves.
+    extra = ["row", "score", "kept", "n_words", "wanted", "class_id", "_cuts"]
+    rows = [(i, "the cat and the dog of " + words(i, 250), "en", *[f"{c} {i}" for c in extra]) for i in range(25)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", "lang string", *[f"{c} string" for c in extra]]))
+    for stage in (corpus_pipeline.keep_regular, corpus_pipeline.keep_one_of_near_copies, corpus_pipeline.cut_shared_passages):
+        assert sorted(map(tuple, stage(spark, docs, "").collect())) == rows
