@@ -84,6 +84,10 @@ HEADER_CSV = TextFormat(sep=",", header=True, **_ANY_TEXT)
 CR_RECORDS = TextFormat(sep=",", quote=None, line_sep="\r")
 
 
+# Rows in a file that only one task can read, because its texts may hold line breaks.
+_FILE_ROWS = 1 << 17
+
+
 def write_delimited(df: DataFrame, path: str, fmt: TextFormat = IMPORT_CSV) -> None:
     """Write `df` as delimited part files plus a success marker into a new folder `path`.
 
@@ -101,6 +105,8 @@ def write_delimited(df: DataFrame, path: str, fmt: TextFormat = IMPORT_CSV) -> N
     if len(df.columns) == 1:
         # A lone empty field would be a blank line, which readers skip.
         options["nullValue"] = NO_TEXT
+    if fmt.multi_line:
+        options["maxRecordsPerFile"] = str(_FILE_ROWS)
     df.write.mode("errorifexists").options(**options).csv(path)
 
 

@@ -535,3 +535,15 @@ def test_key_bounds_are_asked_in_the_databases_own_quotes(monkeypatch):
     monkeypatch.setattr(jdbc, "query", lambda spark, url, sql, properties: asked.append(sql) or Answer())
     assert jdbc.key_bounds(None, "jdbc:mysql://host/movies", "ratings", "id", {}) == (3, 9)
     assert asked == ["SELECT MIN(`id`) AS lo, MAX(`id`) AS hi FROM `ratings`"]
+
+
+def test_files_read_by_one_task_stay_small(spark, tmp_path, monkeypatch):
+    from tessera.sources import delimited
+
+    monkeypatch.setattr(delimited, "_FILE_ROWS", 10)
+    rows = [(i, f"made up\n{i}") for i in range(35)]
+    target = str(tmp_path / "texts")
+    delimited.write_delimited(spark.createDataFrame(rows, "id long, text string").coalesce(1), target, delimited.IMPORT_TEXT_TSV)
+    back = delimited.read_delimited(spark, target, spark.createDataFrame([], "id long, text string").schema, delimited.IMPORT_TEXT_TSV)
+    assert sorted(map(tuple, back.collect())) == rows
+    assert back.select("_metadata.file_path").distinct().count() == 4
