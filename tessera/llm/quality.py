@@ -42,13 +42,19 @@ def _index_vectors() -> np.ndarray:
     return random.choice(np.array([-1, 0, 1], np.float32), (WORD_ROWS + SHAPE_ROWS, DIMENSIONS), p=[0.05, 0.9, 0.05])
 
 
-def _mean(values: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Mean per text of one value or vector per word; zero for a text without words."""
-    out = np.zeros((len(counts), *values.shape[1:]), np.float32)
-    if len(rows):
-        starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        out[rows[starts]] = np.add.reduceat(values, starts, axis=0)
-    return out / np.maximum(counts, 1).reshape(-1, *[1] * (values.ndim - 1))
+def _mean_vectors(vectors: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Mean per text of its words' vectors; zero for a text without words.
+
+    Texts are taken one by one, so that only one text's vectors are held at a time.
+    """
+    out = np.zeros((len(counts), vectors.shape[1]), np.float32)
+    ends = np.cumsum(counts)
+    for i in np.flatnonzero(counts):
+        spelling, shape = rows[:, ends[i] - counts[i]:ends[i]]
+        own = vectors[spelling]
+        own += vectors[shape]
+        out[i] = np.add.reduceat(own, [0])[0]
+    return out / np.maximum(counts, 1)[:, None]
 
 
 @dataclass
@@ -69,7 +75,7 @@ class Model:
 def features(texts: Texts, vectors: np.ndarray) -> np.ndarray:
     words = texts.words()
     rows, counts = _rows_of(texts, words), np.bincount(words.rows, minlength=len(texts))
-    pooled = _mean(vectors[rows[0]] + vectors[rows[1]], words.rows, counts)
+    pooled = _mean_vectors(vectors, rows, counts)
     pairs, firsts = words.shingles(2)
     # Share of words and of word pairs that are the first of their kind in the text.
     new = [_first(words.keys, words.rows, len(texts)) / np.maximum(counts, 1),
@@ -103,7 +109,7 @@ def train(parts: list[Texts], labels: np.ndarray, hidden: int = 24, rounds: int
     return Model(vectors, centre, spread, layers, min(np.geomspace(0.5, 10, 60), key=loss))
 
 
-def _word_contexts(texts: Texts, index: np.ndarray, block: int = 1 << 16) -> np.ndarray:
+def _word_contexts(texts: Texts, index: np.ndarray, block: int = 1 << 13) -> np.ndarray:
     """Sum, for every row of the table, of the index vectors found around its words."""
     words = texts.words()
     rows = _rows_of(texts, words)
