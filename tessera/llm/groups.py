@@ -100,8 +100,8 @@ def similar_groups(entries: DataFrame, sets_of, threshold: float) -> tuple[DataF
     `entries` has a row (bucket, item) for each bucket of an item. `sets_of` takes the items
     that share a bucket with others (one column, item) and returns their sets, see `jaccard`.
     """
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = land(entries.join(sizes, "bucket"), "entries")
+    # One shuffle of all entries both counts a bucket's items and finds those that share it.
+    shared = land(entries.withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).where("size > 1"), "entries")
     # The item that meets most others leads first: it is likely the one the others stem from.
     weight = land(shared.groupBy("item").agg(F.sum("size").cast("double").alias("weight")), "weights")
     sets = land(sets_of(weight.select("item")), "sets")
@@ -132,6 +132,8 @@ def similar_groups(entries: DataFrame, sets_of, threshold: float) -> tuple[DataF
         before, rest = rest, land(_open(_grouped(left, groups)), "entries")
         forget(shared if done == 1 else before)
         if rest.isEmpty():
+            for done_with in (rest, weight, sets):
+                forget(done_with)
             return links, groups
 
 

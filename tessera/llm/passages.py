@@ -159,8 +159,10 @@ def equal_windows(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(rows)), *map(pa.array, fields)], names=["doc", "first", "start", "end", "content"])
 
     windows = docs.select(key, text).mapInArrow(run, T.StructType([T.StructField("doc", kind), *T.StructType.fromDDL("first long, start long, end long, content long")]))
-    keepers = windows.groupBy("content").agg(F.min("doc").alias("keeper"), F.max("doc").alias("other")).where("keeper <> other").drop("other")
-    return windows.join(keepers, "content").select("doc", "first", (F.col("first") + size - 1).alias("last"), "start", "end", "keeper")
+    # Texts are read once, and their windows shuffled once, to find the keepers and the rows they concern.
+    same = Window.partitionBy("content")
+    held = windows.withColumns({"keeper": F.min("doc").over(same), "other": F.max("doc").over(same)}).where("keeper <> other")
+    return held.select("doc", "first", (F.col("first") + size - 1).alias("last"), "start", "end", "keeper")
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 30, threshold: float = THRESHOLD) -> DataFrame:
@@ -178,9 +180,11 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     found = land(index_pieces(docs, "doc", "text"), "pieces")
-    contents = found.groupBy("content").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.min("bands").alias("bands"))
+    # Equal paragraphs have equal bands. As single numbers they are grouped by hash, without sorting.
+    bands = [f"band{i}" for i in range(BANDS)]
+    contents = found.groupBy("content").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), *[F.min(F.col("bands")[i]).alias(b) for i, b in enumerate(bands)])
     contents = land(contents, "contents")
-    entries = contents.select(F.posexplode("bands").alias("band", "value"), F.col("content").alias("item"))
+    entries = contents.select(F.posexplode(F.array(*bands)).alias("band", "value"), F.col("content").alias("item"))
     entries = entries.select(F.xxhash64("band", "value").alias("bucket"), "item")
 
     def sets_of(items: DataFrame) -> DataFrame:

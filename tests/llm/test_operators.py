@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -316,3 +317,22 @@ def test_stages_leave_further_columns_alone(spark):
     docs = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", "lang string", *[f"{c} string" for c in extra]]))
     for stage in (corpus_pipeline.keep_regular, corpus_pipeline.keep_one_of_near_copies, corpus_pipeline.cut_shared_passages):
         assert sorted(map(tuple, stage(spark, docs, "").collect())) == rows
+
+
+def test_classifier_holds_few_vectors_at_once():
+    texts, vectors = Texts.of(pa.array([" ".join(f"w{i * j % 977}" for j in range(400)) for i in range(400)])), quality._index_vectors()
+    for work in (quality.features, quality._word_contexts):
+        tracemalloc.start()
+        work(texts, vectors)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        # All 160,000 words' vectors together take 41 MB.
+        assert peak < 40e6
+
+
+def test_shared_windows_are_found_in_one_pass_over_the_texts(spark):
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(["other"] + words[20:])), (3, "short")], "doc_id long, text string")
+    found = passages.equal_windows(docs, "doc_id", "text", 15)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert {(r.doc, r.first, r.keeper) for r in found.collect()} == {(1, i, 1) for i in range(20, 46)} | {(2, i - 19, 1) for i in range(20, 46)}
