@@ -140,9 +140,10 @@ class Words:
         if len(self) < size:
             return np.empty(0, np.uint64), np.empty(0, np.int64)
         n = len(self) - size + 1
-        keys = np.zeros(n, np.uint64)
-        for i in range(size):
-            keys = keys * _BASE + self.keys[i:i + n]
+        up, down = _powers(len(self))
+        total = np.zeros(len(self) + 1, np.uint64)
+        np.cumsum(self.keys * down[:len(self)], out=total[1:])
+        keys = (total[size:] - total[:n]) * up[size - 1:len(self)]
         firsts = np.flatnonzero(self.rows[:n] == self.rows[size - 1:])
         return mix(keys[firsts]), firsts
 

@@ -93,14 +93,15 @@ class Transducer(dict):
 
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode new short pieces side by side and remember them."""
-        short = {p for p in pieces if len(p) <= _MEMO_CHARS} - self.added.keys()
-        new = [p for p in short if p not in self]
+        pieces = set(pieces)
+        short = lambda: [p for p in pieces if p not in self and len(p) <= _MEMO_CHARS and p not in self.added]
+        new = short()
         if len(self) + len(new) > _MEMO_SIZE:
             # What was met first is most likely met again.
             oldest = dict(islice(self.items(), _MEMO_SIZE // 2))
             self.clear()
             self.update(oldest)
-            new = [p for p in short if p not in self]
+            new = short()
         if len(new) < _FEW:
             self.update({p: self[p] for p in new})
             return
