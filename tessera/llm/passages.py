@@ -118,10 +118,11 @@ def word_windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def equal_windows(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """(doc, first, last, start, end, keeper) for each window of `size` words that documents share.
+    """(doc, first, last, start, end, keeper) for the windows of `size` words that documents share.
 
-    `first` and `last` number its words, start and end are in code points, and the keeper is
-    the smallest document with the window. Nothing is listed per pair of documents.
+    Overlapping windows with one spot and one keeper are a single row. `first` and `last` number
+    its words, start and end are in code points, and the keeper is the smallest document with
+    those windows. Nothing is listed per pair of documents.
     """
     kind = docs.schema[key].dataType
 
@@ -151,18 +152,22 @@ def equal_windows(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
                 keys, firsts, found = word_windows(words, size)
                 bits = found & np.uint64(SPOT_BITS - 1)
                 likely = (known[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)
-                keys, firsts = keys[likely], firsts[likely]
+                keys, firsts, found = keys[likely], firsts[likely], found[likely]
                 rows = words.rows[firsts]
                 chars = np.concatenate([[0], np.cumsum(texts.characters())])
                 before = chars[texts.offsets[rows]]
-                fields = [firsts - np.searchsorted(words.rows, rows), chars[words.starts[firsts]] - before, chars[words.ends[firsts + size - 1]] - before, keys.astype(np.int64)]
-                yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(rows)), *map(pa.array, fields)], names=["doc", "first", "start", "end", "content"])
-
-    windows = docs.select(key, text).mapInArrow(run, T.StructType([T.StructField("doc", kind), *T.StructType.fromDDL("first long, start long, end long, content long")]))
-    # Texts are read once, and their windows shuffled once, to find the keepers and the rows they concern.
-    same = Window.partitionBy("content")
-    held = windows.withColumns({"keeper": F.min("doc").over(same), "other": F.max("doc").over(same)}).where("keeper <> other")
-    return held.select("doc", "first", (F.col("first") + size - 1).alias("last"), "start", "end", "keeper")
+                fields = [firsts - np.searchsorted(words.rows, rows), chars[words.starts[firsts]] - before, chars[words.ends[firsts + size - 1]] - before, keys.astype(np.int64), found.astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(rows)), *map(pa.array, fields)], names=["doc", "first", "start", "end", "content", "spot"])
+
+    windows = docs.select(key, text).mapInArrow(run, T.StructType([T.StructField("doc", kind), *T.StructType.fromDDL("first long, start long, end long, content long, spot long")]))
+    # Equal windows have equal spots, and so do most neighbours: dealt by spot, windows meet their
+    # equals and can be joined with their neighbours before they are shuffled again.
+    same = Window.partitionBy("spot", "content")
+    held = windows.repartition("spot").withColumns({"keeper": F.min("doc").over(same), "other": F.max("doc").over(same)}).where("keeper <> other")
+    # Windows that begin in the same stretch of `size` words overlap or touch.
+    return held.groupBy("spot", "doc", "keeper", F.floor(F.col("first") / size).alias("stretch")).agg(
+        F.min("first").alias("first"), (F.max("first") + size - 1).alias("last"), F.min("start").alias("start"), F.max("end").alias("end")).select(
+        "doc", "first", "last", "start", "end", "keeper")
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 30, threshold: float = THRESHOLD) -> DataFrame:

@@ -335,4 +335,7 @@ def test_shared_windows_are_found_in_one_pass_over_the_texts(spark):
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(["other"] + words[20:])), (3, "short")], "doc_id long, text string")
     found = passages.equal_windows(docs, "doc_id", "text", 15)
     assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
-    assert {(r.doc, r.first, r.keeper) for r in found.collect()} == {(1, i, 1) for i in range(20, 46)} | {(2, i - 19, 1) for i in range(20, 46)}
+    rows = found.collect()
+    assert {(r.doc, i, r.keeper) for r in rows for i in range(r.first, r.last + 1)} == {(1, i, 1) for i in range(20, 60)} | {(2, i, 1) for i in range(1, 41)}
+    # Neighbouring windows are joined: there are 26 in each document.
+    assert len(rows) < 52
