@@ -18,35 +18,75 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.arrays import mix
 from tessera.session import forget, land
 
-# Rounds in which all items of a bucket meet its leader, while groups still grow together; and
-# how many times more leaders each round after the first among rare members has.
-FIRST_ROUNDS, MORE_LEADERS = 2, 16
+# Rounds in which all items of a bucket meet its leader, while groups still grow together. Among
+# rare members there are more leaders at first, and so many times more in each later round.
+FIRST_ROUNDS, RARE_LEADERS, MORE_LEADERS = 2, 16, 256
+# Links that a task joins up at a time.
+LINKS_AT_ONCE = 1 << 18
 
 
-def components(links: DataFrame) -> DataFrame:
+def heads(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest number connected to each of 0, 1, 2...; a and b are the ends of the links."""
+    head = np.arange(max(a.max(), b.max()) + 1)
+    while True:
+        low = np.minimum(head[a], head[b])
+        new = head.copy()
+        for ends in (a, b):
+            np.minimum.at(new, head[ends], low)
+        while (new[new] != new).any():
+            new = new[new]
+        if (new == head).all():
+            return head
+        head = new
+
+
+def components(links: DataFrame, at_once: int = LINKS_AT_ONCE, level: int = 0) -> DataFrame:
     """(item, group) for every linked item; the group is the smallest item connected to it.
 
-    `links` has columns a and b. Each step ties neighbours to the smallest item near them,
-    which takes about log(n) steps and keeps at most one row per link.
+    `links` has columns a and b. Tasks join up `at_once` links at a time, which leaves a row per
+    item under the head of its part. Where an item has several heads, they are linked in turn, and
+    these links, far fewer, are joined up in the same way. So few links need a single step.
     """
-    links = land(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        # Larger neighbours first, then the smaller ones and the item itself.
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        large = large.unionByName(least.where("least < a").select("a", F.col("least").alias("b"))).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b"))
-        old, links = links, land(small.where("a <> b").distinct(), "links")
-        forget(old)
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return links.select(F.col("a").alias("item"), F.col("b").alias("group")).unionByName(links.select(F.col("b").alias("item"), F.col("b").alias("group")).distinct())
-        before = now
+    links = land(links.where("a <> b").select("a", "b"), "links")
+    few = links.count() <= at_once
+
+    def join_up(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(batches)
+        items, ends = np.unique(np.concatenate([rows["a"].to_numpy(), rows["b"].to_numpy()]), return_inverse=True)
+        # Heads are drawn by lot if there are more links, so that long chains shrink at every level.
+        order = np.arange(len(items)) if few else np.argsort(mix(items.astype(np.uint64) + np.uint64(level)))
+        place = np.empty(len(items), np.int64)
+        place[order] = np.arange(len(items))
+        a, b = np.split(place[ends], 2)
+        return pa.RecordBatch.from_arrays([pa.array(items[order]), pa.array(items[order][heads(a, b)])], names=["item", "group"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            for part in (batch.slice(at, at_once) for at in range(0, len(batch), at_once)):
+                if held and n + len(part) > at_once:
+                    yield join_up(held)
+                    held, n = [], 0
+                held, n = [*held, part], n + len(part)
+        if n:
+            yield join_up(held)
+
+    parts = (links.coalesce(1) if few else links).mapInArrow(run, "item long, group long")
+    if few:
+        groups = land(parts, "groups")
+        forget(links)
+        return groups
+    parts = land(parts.groupBy("item").agg(F.min("group").alias("head"), F.collect_set("group").alias("heads")), "parts")
+    forget(links)
+    joined = components(parts.select(F.explode("heads").alias("a"), F.col("head").alias("b")).where("a <> b").distinct(), at_once, level + 1)
+    named = parts.join(joined.withColumnRenamed("item", "head"), "head", "left").select("item", F.coalesce("group", "head").alias("head"))
+    groups = land(named.join(named.groupBy("head").agg(F.min("item").alias("group")), "head").select("item", "group"), "groups")
+    for done_with in (parts, joined):
+        forget(done_with)
+    return groups
 
 
 def jaccard(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -106,10 +146,12 @@ def similar_groups(entries: DataFrame, sets_of, threshold: float) -> tuple[DataF
     weight = land(shared.groupBy("item").agg(F.sum("size").cast("double").alias("weight")), "weights")
     sets = land(sets_of(weight.select("item")), "sets")
     about = weight.join(sets.select("item", (F.length("members") / 4).cast("long").alias("size")), "item")
-    rest = shared.drop("size").join(about, "item").select("bucket", "item", "weight", "size", F.col("size").alias("left"), F.col("item").alias("group"))
+    rest = shared.withColumnRenamed("size", "together").join(about, "item").select(
+        "bucket", "together", "item", "weight", "size", F.col("size").alias("left"), F.col("item").alias("group"))
     links, groups, slots, done = None, None, 1, 0
     while True:
-        slot = F.pmod(F.xxhash64("item"), F.lit(slots))
+        # In a bucket with no more items than leaders, all lead.
+        slot = F.when(F.col("together") <= slots, F.col("item")).otherwise(F.pmod(F.xxhash64("item"), F.lit(slots)))
         leaders = rest.groupBy("bucket", slot.alias("slot")).agg(F.max(F.struct("weight", "item", "group", "size", "left")).alias("leader")).select("bucket", "leader")
         # Two sets of these sizes are similar only if they share this many members.
         needed = threshold / (1 + threshold) * (F.col("size") + F.col("leader.size")) - 1e-6
@@ -120,13 +162,14 @@ def similar_groups(entries: DataFrame, sets_of, threshold: float) -> tuple[DataF
         if groups is None:
             groups = components(found)
         elif not found.isEmpty():
-            groups = components(groups.select(F.col("item").alias("a"), F.col("group").alias("b")).unionByName(found.select("a", "b")))
-        left = rest.join(leaders.select("bucket", F.col("leader.item").alias("item")), ["bucket", "item"], "left_anti").drop("group")
+            before, groups = groups, components(groups.select(F.col("item").alias("a"), F.col("group").alias("b")).unionByName(found.select("a", "b")))
+            forget(before)
+        left = rest.join(leaders.select("bucket", F.col("leader.item").alias("item")), ["bucket", "item"], "left_anti").drop("group", "together")
         done += 1
         if done == FIRST_ROUNDS:
             # What is left is mostly unlike: from here on, items must share a rare member too.
             left = rare_members(_open(_grouped(left, groups)).select("item").distinct(), sets, threshold)
-            left = left.withColumn("weight", F.col("left") / F.col("size"))
+            left, slots = left.withColumn("weight", F.col("left") / F.col("size")), RARE_LEADERS
         elif done > FIRST_ROUNDS:
             slots *= MORE_LEADERS
         before, rest = rest, land(_open(_grouped(left, groups)), "entries")
@@ -143,5 +186,5 @@ def _grouped(entries: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _open(entries: DataFrame) -> DataFrame:
     """Entries of the buckets that hold more than one group."""
-    several = entries.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("bucket")
-    return entries.join(several, "bucket").select("bucket", "item", "weight", "size", "left", "group")
+    several = entries.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("together")).where("low < high")
+    return entries.join(several.select("bucket", "together"), "bucket").select("bucket", "together", "item", "weight", "size", "left", "group")

@@ -16,6 +16,7 @@ import corpus_pipeline
 from tessera.llm import bpe, chat, counts, fingerprints, near_copies, neighbours, packing, pages, passages, quality, rules
 from tessera.llm.arrays import Texts
 from tessera.llm.darts import signatures
+from tessera.llm.groups import components
 from tessera.llm.queries import tokenizer_path
 
 ODD = [None, "", " ", "\n\n", "one", "a b c", "a b c d e f", "a b c d e f", "É ß 中文 🙂 x\x1fy", "x" * 3000, "<|endoftext|> it's  \t 1²½"]
@@ -339,3 +340,33 @@ def test_shared_windows_are_found_in_one_pass_over_the_texts(spark):
     assert {(r.doc, i, r.keeper) for r in rows for i in range(r.first, r.last + 1)} == {(1, i, 1) for i in range(20, 60)} | {(2, i, 1) for i in range(1, 41)}
     # Neighbouring windows are joined: there are 26 in each document.
     assert len(rows) < 52
+
+
+@pytest.mark.parametrize("at_once", [1 << 18, 50])
+def test_linked_items_form_groups_in_few_steps(spark, at_once):
+    r = random.Random(4)
+    chain = [(i, i + 1) for i in range(-100, 300)]
+    links = chain + [(1000, 1000 + i) for i in range(300)] + [(r.randrange(2000, 4000), r.randrange(2000, 4000)) for _ in range(900)]
+    r.shuffle(links)
+    near = {}
+    for a, b in links:
+        if a != b:
+            near.setdefault(a, set()).add(b)
+            near.setdefault(b, set()).add(a)
+    expected = {}
+    for item in sorted(near):
+        reached = [] if item in expected else [item]
+        while reached:
+            x = reached.pop()
+            if x not in expected:
+                expected[x] = item
+                reached += near[x]
+    context = spark.sparkContext
+    context.setJobGroup(f"components-{at_once}", "")
+    try:
+        rows = components(spark.createDataFrame(links, "a long, b long"), at_once).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(rows) == len(expected) and {x["item"]: x["group"] for x in rows} == expected
+    if at_once > len(links):
+        assert len(context.statusTracker().getJobIdsForGroup(f"components-{at_once}")) <= 6
