@@ -8,6 +8,7 @@ ASCII white space (space and U+0009 to U+000D).
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -56,6 +57,7 @@ def as_arrow(values) -> pa.Array:
 
 def groups(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
     """Slices of the batch whose texts come to about GROUP_BYTES together."""
+    give_back_memory()
     if not batch.num_rows:
         return
     ends = np.cumsum(byte_lengths(batch.column(text)))
@@ -67,6 +69,14 @@ def groups(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
         at = to
 
 
+def give_back_memory() -> None:
+    """Return free space to the system: a worker process outlives its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    # Only some C libraries have this.
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
 

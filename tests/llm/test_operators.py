@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tessera.llm import bpe, chat, counts, fingerprints, near_copies, neighbours, packing, pages, passages, quality, rules
-from tessera.llm.arrays import Texts
+from tessera.llm.arrays import Texts, groups
 from tessera.llm.darts import signatures
 from tessera.llm.groups import components
 from tessera.llm.queries import tokenizer_path
@@ -44,6 +44,19 @@ def test_ids_equal_the_tokenizers_library(spark, odd_rows):
         assert row["decoded"] == known.decode(ids, skip_special_tokens=False)
 
 
+def test_memory_of_earlier_work_is_given_back():
+    def resident() -> float:
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    blocks = [bytearray(b"x" * 4000) for _ in range(40_000)]
+    full, last = resident(), blocks[-1]
+    # The last block keeps the space before it from being returned by itself.
+    del blocks
+    assert len(list(groups(pa.RecordBatch.from_pydict({"text": ["a", "b"]}), "text"))) == 1
+    assert len(last) == 4000 and full - resident() > 100
+
+
 def test_long_pieces_are_encoded_through_a_window():
     known, own = Tokenizer.from_file(tokenizer_path()), bpe.Transducer(tokenizer_path())
     r = random.Random(3)
